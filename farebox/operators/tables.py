@@ -164,9 +164,11 @@ class Warehouse:
         folder = self._folder(table)
         self._aligned(table, rows).write.mode("errorifexists").partitionBy(part).parquet(folder)
         written = {}
+        marker = f"/{part}="
         for path in fs.data_files(self.spark, folder):
-            segment = path[len(folder):].lstrip("/").split("/", 1)[0]
-            if segment.startswith(part + "="):
+            at = path.rfind(marker)
+            if at >= 0:
+                segment = path[at + 1:].split("/", 1)[0]
                 written[unquote(segment[len(part) + 1:])] = folder + "/" + segment
         name = self.name(table)
         for value in sorted({str(v) for v in touched} | set(written)):
