@@ -4,6 +4,7 @@ monthly revenue."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.operators import lookups, quality
 from farebox.operators.tables import Warehouse
@@ -121,6 +122,67 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def publish_views(spark: SparkSession, prefix: str, views: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish frames as session views named ``{prefix}_{name}``; returns the views."""
+    out = {}
+    for name, df in views.items():
+        view = f"{prefix}_{name}"
+        df.createOrReplaceTempView(view)
+        out[name] = spark.table(view)
+    return out
+
+
+STAGED_TESTS = {
+    "stg_green_tripdata": [quality.not_null("vendor_id"), quality.not_null("pickup_datetime")],
+    "stg_yellow_tripdata": [quality.not_null("vendor_id"), quality.not_null("pickup_datetime")],
+}
+
+
+def build_all(wh: Warehouse, green_raw: DataFrame, yellow_raw: DataFrame, fhv_raw: DataFrame,
+              payments: DataFrame, zones: DataFrame) -> DataFrame:
+    """Build the model graph in dependency order and return monthly revenue.
+
+    Staged models are views; their not-null tests run before anything that reads
+    them, and a failure stops every dependant (all marts read both trip views).
+    Clean trips, dimensions and revenue are rebuilt and swapped in; the fact is
+    merged by ``trip_id`` once it exists.  A rerun over the same inputs leaves every
+    table with the same rows.
+    """
+    from farebox.plans import loads
+
+    spark = wh.spark
+    views = publish_views(spark, wh.database, {
+        "stg_green_tripdata": staging.stage_green(green_raw),
+        "stg_yellow_tripdata": staging.stage_yellow(yellow_raw),
+        "stg_fhv_tripdata": staging.stage_fhv(fhv_raw),
+    })
+    reports = [
+        quality.run_checks(views[name], checks).select(F.lit(name).alias("model"), "*")
+        for name, checks in STAGED_TESTS.items()
+    ]
+    wh.replace("model_tests", reports[0].unionByName(reports[1]))
+    quality.enforce(wh.table("model_tests"))
+
+    keyed = models.keyed_trips([views["stg_green_tripdata"], views["stg_yellow_tripdata"]])
+    wh.replace("clean_trips", lookups.join_payment_default(keyed, payments).select(*models.CLEAN_COLUMNS))
+    fact = models.fact_trips(wh.table("clean_trips"), zones)
+    loads.merge_upsert(wh, "fact_trips", fact)
+    fact_table = wh.table("fact_trips").drop("pickup_month")
+    wh.replace("dim_zones", lookups.dim_zones(zones))
+    wh.replace("dim_vendors", models.dim_vendors(fact_table))
+    wh.replace("monthly_zone_revenue", models.monthly_zone_revenue(fact_table))
+    return wh.table("monthly_zone_revenue")
+
+
+def build_models(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    payments, zones = _lookups(spark, root)
+    wh = Warehouse.for_run(spark, "models")
+    return build_all(
+        wh, trips(spark, root, "green"), trips(spark, root, "yellow"), trips(spark, root, "fhv"), payments, zones
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, raw tables registered as views under their
 # names).  Tests run each statement and compare it with the job's result.

@@ -171,13 +171,23 @@ class Warehouse:
                 segment = path[at + 1:].split("/", 1)[0]
                 written[unquote(segment[len(part) + 1:])] = folder + "/" + segment
         name = self.name(table)
-        for value in sorted({str(v) for v in touched} | set(written)):
-            spec = f"PARTITION (`{part}` = {_sql_text(value)})"
-            if value in written:
-                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} LOCATION {_sql_text(written[value])}")
-                self.spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION {_sql_text(written[value])}")
-            else:
-                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+        existing = {
+            unquote(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        }
+
+        def spec(v: str) -> str:
+            return f"PARTITION (`{part}` = {_sql_text(v)})"
+
+        added = [v for v in sorted(written) if v not in existing]
+        moved = [v for v in sorted(written) if v in existing]
+        dropped = [v for v in sorted({str(v) for v in touched}) if v not in written and v in existing]
+        if added:
+            clauses = " ".join(f"{spec(v)} LOCATION {_sql_text(written[v])}" for v in added)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
+        for v in moved:
+            self.spark.sql(f"ALTER TABLE {name} {spec(v)} SET LOCATION {_sql_text(written[v])}")
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(spec(v) for v in dropped))
         self.spark.catalog.refreshTable(name)
 
 

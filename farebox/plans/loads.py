@@ -7,6 +7,7 @@ fingerprint the table lacks (insert-only merge), keyed merges replace rows by
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,17 +77,24 @@ def merge_upsert(wh: Warehouse, table: str, source: DataFrame, key: str = "trip_
     read and rewritten.  A source holding a key twice fails before anything is
     written.
     """
-    if source.groupBy(key).count().where(F.col("count") > 1).limit(1).count():
-        raise ValueError(f"merge source repeats {key}")
     expr = partition_expr if partition_expr is not None else month_start("pickup_datetime")
-    rows = source.withColumn(partition_by, expr)
-    wh.create(table, rows.schema, partition_by=[partition_by])
-    touched = partition_values(rows, partition_by)
-    if not touched:
-        return
-    current = wh.table(table).where(F.col(partition_by).isin(touched))
-    kept = current.join(rows.select(key), on=key, how="left_anti")
-    wh.replace_partitions(table, kept.unionByName(rows), touched)
+    rows = source.withColumn(partition_by, expr).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # One pass over the source gives both the largest key count and the set of
+        # touched partitions (one entry per partition, so the result stays small).
+        per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(partition_by).alias("_p"))
+        summary = per_key.agg(F.max("_n").alias("n"), F.collect_set("_p").alias("parts")).first()
+        if summary["n"] is not None and summary["n"] > 1:
+            raise ValueError(f"merge source repeats {key}")
+        wh.create(table, rows.schema, partition_by=[partition_by])
+        touched = list(summary["parts"] or [])
+        if not touched:
+            return
+        current = wh.table(table).where(F.col(partition_by).isin(touched))
+        kept = current.join(rows.select(key), on=key, how="left_anti")
+        wh.replace_partitions(table, kept.unionByName(rows), touched)
+    finally:
+        rows.unpersist()
 
 
 def delete_insert(wh: Warehouse, table: str, batch: DataFrame, key: str) -> None:
