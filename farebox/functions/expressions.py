@@ -123,3 +123,10 @@ def from_epoch_millis(c: str | Column) -> Column:
 def typed_columns(df, names: Iterable[str]) -> dict[str, T.DataType]:
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     return {n: types[n] for n in names}
+
+
+def cast_codes(texts, strict: bool):
+    """``(code_text, code)`` for a frame of code texts: lenient casts give NULL for
+    text that is not a number, strict casts fail the job."""
+    cast = strict_int if strict else safe_int
+    return texts.select("code_text", cast("code_text").alias("code"))

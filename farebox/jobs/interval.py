@@ -239,7 +239,7 @@ def append_rows(spark: SparkSession, root: str, month: str = "2024-01",
 # names) for the default window.
 # ---------------------------------------------------------------------------
 
-def _ingested_sql(service: str, months: Sequence[str], run_ts: str) -> str:
+def ingested_sql(service: str, months: Sequence[str], run_ts: str) -> str:
     files = ", ".join(f"'{src.file_name(service, m)}'" for m in months)
     p = "tpep" if service == "yellow" else "lpep"
     ehail = "ehail_fee" if service == "green" else "CAST(NULL AS DOUBLE)"
@@ -258,7 +258,7 @@ FROM {service}_trips WHERE source_file IN ({files})"""
 
 def read_months_sql(services: Sequence[str], start, end, run_ts) -> str:
     months = src.months_between(start, end)
-    return "\nUNION ALL\n".join(_ingested_sql(s, months, run_ts) for s in services)
+    return "\nUNION ALL\n".join(ingested_sql(s, months, run_ts) for s in services)
 
 
 _OTHER_ORDER = (
@@ -375,7 +375,7 @@ SELECT VendorID AS vendor_id, tpep_pickup_datetime AS pickup_datetime, tpep_drop
        Airport_fee AS airport_fee, source_file
 FROM yellow_trips"""
 APPEND_ROWS_SQL = (
-    _ingested_sql("yellow", ["2024-01"], "2024-02-01 06:00:00")
+    ingested_sql("yellow", ["2024-01"], "2024-02-01 06:00:00")
     + "\nUNION ALL\n"
-    + _ingested_sql("yellow", ["2024-01"], "2024-02-02 06:00:00")
+    + ingested_sql("yellow", ["2024-01"], "2024-02-02 06:00:00")
 )

@@ -120,3 +120,33 @@ def incremental_batch(batch: DataFrame, target: DataFrame | None, column: str =
     if target is None:
         return batch
     return after_high_water_mark(batch, target, column)
+
+
+def staging_schema(service: str):
+    """Merge staging layout: fingerprint, file name, then the raw columns with
+    vendor, rate code and locations as text."""
+    from pyspark.sql import types as T
+
+    from farebox.schemas import GREEN_CSV, YELLOW_CSV
+
+    raw = {"yellow": YELLOW_CSV, "green": GREEN_CSV}[service]
+    fields = [T.StructField(ID_KEY, T.StringType()), T.StructField("filename", T.StringType())]
+    for f in raw.fields:
+        fields.append(T.StructField(f.name, T.StringType() if f.name in TEXT_COLUMNS else f.dataType))
+    return T.StructType(fields)
+
+
+def reload_staging(wh: Warehouse, table: str, csv_path: str, service: str) -> None:
+    """Empty the staging table and bulk-load one CSV file into its raw columns by
+    position; fingerprint and file name stay NULL until a later step sets them.
+    The new rows are swapped in as a whole, so readers never see a half-load."""
+    from farebox.sources.files import read_csv_by_position
+
+    schema = staging_schema(service)
+    wh.create(table, schema)
+    raw_schema = type(schema)(schema.fields[2:])
+    rows = read_csv_by_position(wh.spark, csv_path, raw_schema)
+    loaded = rows.select(
+        F.lit(None).cast("string").alias(ID_KEY), F.lit(None).cast("string").alias("filename"), *raw_schema.names
+    )
+    wh.replace(table, loaded)
