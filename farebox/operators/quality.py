@@ -9,7 +9,7 @@ exists, the way a failed test stops everything downstream.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,47 +24,52 @@ class CheckFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Check:
+    """A named check; ``violations`` builds the aggregate that counts bad rows (built
+    lazily, so suites can be declared before a session exists)."""
+
     check: str
     column: str
-    violations: Column
+    violations: Callable[[], Column]
 
 
 def not_null(column: str) -> Check:
-    return Check("not_null", column, F.count_if(F.col(column).isNull()))
+    return Check("not_null", column, lambda: F.count_if(F.col(column).isNull()))
 
 
 def unique(column: str) -> Check:
     """Non-NULL values minus distinct non-NULL values."""
-    return Check("unique", column, F.count(column) - F.count_distinct(column))
+    return Check("unique", column, lambda: F.count(column) - F.count_distinct(column))
 
 
 def non_negative(column: str) -> Check:
     """Values below zero; NULL and zero pass."""
-    return Check("non_negative", column, F.count_if(F.col(column) < 0))
+    return Check("non_negative", column, lambda: F.count_if(F.col(column) < 0))
 
 
 def positive(column: str) -> Check:
     """Values at or below zero; NULL passes."""
-    return Check("positive", column, F.count_if(F.col(column) <= 0))
+    return Check("positive", column, lambda: F.count_if(F.col(column) <= 0))
 
 
 def accepted_values(column: str, values: Sequence) -> Check:
     """Non-NULL values outside the accepted set."""
-    c = F.col(column)
-    return Check("accepted_values", column, F.count_if(c.isNotNull() & ~c.isin(list(values))))
+    accepted = list(values)
+    return Check(
+        "accepted_values", column, lambda: F.count_if(F.col(column).isNotNull() & ~F.col(column).isin(accepted))
+    )
 
 
 def no_duplicates(keys: Sequence[str], name: str = "no_duplicate_trips") -> Check:
     """Rows minus distinct key tuples.  A tuple with NULL parts is a value like any
     other, which is why the tuple is counted as one struct."""
     return Check(
-        name, ", ".join(keys), F.count(F.lit(1)) - F.count_distinct(F.struct(*[F.col(k) for k in keys]))
+        name, ", ".join(keys), lambda: F.count(F.lit(1)) - F.count_distinct(F.struct(*[F.col(k) for k in keys]))
     )
 
 
 def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Evaluate every check in one aggregate and report one row per check."""
-    totals = df.agg(*[c.violations.cast("bigint").alias(f"_v{i}") for i, c in enumerate(checks)])
+    totals = df.agg(*[c.violations().cast("bigint").alias(f"_v{i}") for i, c in enumerate(checks)])
     rows = F.array(
         *[
             F.struct(
