@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.operators.tables import Warehouse
 from farebox.session import configure
@@ -11,6 +12,15 @@ from farebox.sources.paged import land_records, records_of_pages
 from farebox.sources.trips import read_table
 
 RESOURCE = "rides/feed-000"
+# Fields of a landed ride record, after renaming; other fields follow them.
+API_RIDE = T.StructType(
+    [T.StructField(n, t) for n, t in [
+        ("lpep_pickup_datetime", T.StringType()), ("lpep_dropoff_datetime", T.StringType()),
+        ("pu_location_id", T.LongType()), ("do_location_id", T.LongType()), ("passenger_count", T.LongType()),
+        ("trip_distance", T.DoubleType()), ("tip_amount", T.DoubleType()), ("total_amount", T.DoubleType()),
+        ("payment_type", T.StringType()),
+    ]]
+)
 
 
 def load_json_table(wh: Warehouse, table: str, rows: DataFrame) -> None:
@@ -28,7 +38,7 @@ def ingest_api_pages(spark: SparkSession, root: str, resource: str = RESOURCE) -
     configure(spark)
     wh = Warehouse.for_run(spark, "api")
     pages = read_table(spark, root, "api_pages").where(F.col("resource") == resource)
-    rows = land_records(spark, records_of_pages(pages), f"{wh.root}/landed")
+    rows = land_records(spark, records_of_pages(pages), f"{wh.root}/landed", API_RIDE)
     load_json_table(wh, "rides", rows)
     return wh.table("rides")
 

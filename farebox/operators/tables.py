@@ -52,7 +52,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
@@ -148,7 +148,7 @@ class Warehouse:
     def _partition_columns(self, table: str) -> list[str]:
         return [
             c.name
-            for c in self.spark.catalog.listColumns(table, self.database)
+            for c in self.spark.catalog.listColumns(f"{self.database}.{table}")
             if c.isPartition
         ]
 

@@ -112,14 +112,22 @@ def records_of_pages(pages: DataFrame, first: int = 1) -> DataFrame:
     return kept.select("resource", "page", F.posexplode(records).alias("position", "record"))
 
 
-def land_records(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
+def land_records(spark: SparkSession, records: DataFrame, path: str, expected: StructType | None = None) -> DataFrame:
     """Write record texts as JSON lines and read them back with inferred types:
     integers as bigint, other numbers as double, times as text, missing fields as
     NULL.  Columns take snake_case names, ordered as in the first record with
-    fields seen only later appended by name."""
+    fields seen only later appended by name.  Columns of ``expected`` come first,
+    with its types, even when no record carries them."""
     records.select("record").write.mode("errorifexists").text(path)
     data = spark.read.json(path)
     first = records.orderBy("resource", "page", "position").select(F.json_object_keys("record")).first()
     order = list(first[0]) if first and first[0] else []
     names = [c for c in order if c in data.columns] + sorted(c for c in data.columns if c not in order)
-    return data.select(*[F.col(f"`{c}`").alias(snake_case(c)) for c in names])
+    landed = data.select(*[F.col(f"`{c}`").alias(snake_case(c)) for c in names])
+    if expected is None:
+        return landed
+    fixed = [
+        (F.col(f.name) if f.name in landed.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in expected.fields
+    ]
+    return landed.select(*fixed, *[c for c in landed.columns if c not in expected.names])
