@@ -174,11 +174,20 @@ def replace_interval(spark: SparkSession, root: str) -> DataFrame:
 def refresh_window(wh: Warehouse, spark: SparkSession, root: str, services: Sequence[str], start, end, run_ts,
                    enforce: bool = True) -> DataFrame:
     """One run end to end: append ingested rows, restage the window from everything
-    ingested so far, replace the window's report dates, then check staging and report."""
-    ingested = src.ingest_months(spark, root, services, start, end, run_ts)
-    wh.create("trips_ingested", ingested.schema)
-    wh.append("trips_ingested", ingested)
-    staged = interval.stage_interval(wh.table("trips_ingested"), _names(spark, root), start, end)
+    ingested so far, replace the window's report dates, then check staging and report.
+
+    The ingestion table is partitioned by pickup date, so restaging a window reads
+    only the window's dates however many runs the table holds.
+    """
+    ingested = src.ingest_months(spark, root, services, start, end, run_ts).withColumn(
+        "pickup_date", F.to_date("pickup_datetime")
+    )
+    wh.create("trips_ingested", ingested.schema, partition_by=["pickup_date"])
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wh.append("trips_ingested", ingested.repartitionByRange(tasks, "pickup_date", "pickup_datetime"))
+    dates = [F.lit(d).cast("date") for d in _dates(start, end)]
+    window = wh.table("trips_ingested").where(F.col("pickup_date").isin(dates)).drop("pickup_date")
+    staged = interval.stage_interval(window, _names(spark, root), start, end)
     replace_window(wh, "trips_staging", staged, start, end)
     window_rows = filter_interval(wh.table("trips_staging"), "pickup_datetime", start, end).drop("pickup_date")
     report = interval.daily_payment_report(window_rows)
