@@ -122,6 +122,15 @@ def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def borough_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return models.borough_monthly_revenue(fact_trips(spark, root))
+
+
+def fhv_monthly_base_trips(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    return models.fhv_monthly_base_trips(staging.stage_fhv(trips(spark, root, "fhv")))
+
+
 def publish_views(spark: SparkSession, prefix: str, views: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Publish frames as session views named ``{prefix}_{name}``; returns the views."""
     out = {}
@@ -329,3 +338,21 @@ SELECT 'accepted_values', 'payment_type',
        CAST(count(*) FILTER (WHERE payment_type NOT IN (1, 2, 3, 4, 5, 6)) AS BIGINT),
        count(*) FILTER (WHERE payment_type NOT IN (1, 2, 3, 4, 5, 6)) = 0 FROM s
 """
+
+BOROUGH_MONTHLY_REVENUE_SQL = f"""
+SELECT coalesce(pickup_borough, 'Unknown Borough') AS pickup_borough,
+       CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month, service_type,
+       CAST(sum(fare_amount) AS DOUBLE) AS revenue_monthly_fare,
+       CAST(sum(total_amount) AS DOUBLE) AS revenue_monthly_total_amount,
+       count(*) AS total_monthly_trips,
+       CAST(sum(trip_duration_minutes) AS DOUBLE) / nullif(count(trip_duration_minutes), 0) AS avg_trip_duration_minutes
+FROM ({FACT_TRIPS_SQL})
+GROUP BY 1, 2, 3
+"""
+
+FHV_MONTHLY_BASE_TRIPS_SQL = f"""
+SELECT dispatching_base_num, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+       count(*) AS trips, count(*) FILTER (WHERE sr_flag = 1) AS shared_trips
+FROM ({STAGE_FHV_SQL})
+GROUP BY 1, 2
+"""

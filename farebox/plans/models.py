@@ -86,3 +86,36 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
         _mean("passenger_count").alias("avg_monthly_passenger_count"),
         _mean("trip_distance").alias("avg_monthly_trip_distance"),
     )
+
+
+def borough_monthly_revenue(fact: DataFrame) -> DataFrame:
+    """Revenue by pickup borough, month and service ('Unknown Borough' when the zone
+    is unmatched): total fare and amount, trips, mean duration in minutes."""
+    return (
+        fact.select(
+            F.coalesce(F.col("pickup_borough"), F.lit("Unknown Borough")).alias("pickup_borough"),
+            month_start("pickup_datetime").alias("revenue_month"),
+            "service_type", "fare_amount", "total_amount", "trip_duration_minutes",
+        )
+        .groupBy("pickup_borough", "revenue_month", "service_type")
+        .agg(
+            _exact_sum("fare_amount").alias("revenue_monthly_fare"),
+            _exact_sum("total_amount").alias("revenue_monthly_total_amount"),
+            F.count(F.lit(1)).alias("total_monthly_trips"),
+            _mean("trip_duration_minutes").alias("avg_trip_duration_minutes"),
+        )
+    )
+
+
+def fhv_monthly_base_trips(staged_fhv: DataFrame) -> DataFrame:
+    """For-hire trips per dispatching base and pickup month, with shared rides.
+    Partial aggregation before the shuffle keeps a base that holds a large share of
+    all rows to one row per task."""
+    return (
+        staged_fhv.select("dispatching_base_num", month_start("pickup_datetime").alias("pickup_month"), "sr_flag")
+        .groupBy("dispatching_base_num", "pickup_month")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(F.col("sr_flag") == 1).alias("shared_trips"),
+        )
+    )
