@@ -163,13 +163,11 @@ class Warehouse:
         (part,) = self._partition_columns(table)
         folder = self._folder(table)
         self._aligned(table, rows).write.mode("errorifexists").partitionBy(part).parquet(folder)
-        written = {}
-        marker = f"/{part}="
-        for path in fs.data_files(self.spark, folder):
-            at = path.rfind(marker)
-            if at >= 0:
-                segment = path[at + 1:].split("/", 1)[0]
-                written[unquote(segment[len(part) + 1:])] = folder + "/" + segment
+        written = {
+            unquote(name[len(part) + 1:]): f"{folder}/{name}"
+            for name in fs.subfolders(self.spark, folder)
+            if name.startswith(part + "=")
+        }
         name = self.name(table)
         existing = {
             unquote(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()

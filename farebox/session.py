@@ -15,6 +15,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Window state lives in RocksDB on local disk rather than on the JVM heap, so
+    # large keyed state does not cause garbage-collection pauses.  It is recorded in
+    # each query's checkpoint, so restarted queries keep their original provider.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -84,3 +90,11 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
         if not leaf.startswith(("_", ".")):
             out.append(name)
     return sorted(out)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (one listing call)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())

@@ -24,9 +24,23 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
+def spread_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields far fewer partitions than the cluster has cores.
+
+    A table stored as one large row group reads as a single task, which would run
+    all casting and pre-shuffle work serially.  Such inputs are small by
+    construction (one split), so a round-robin repartition is cheap; a scan with
+    enough splits is returned unchanged and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores)
+    return df
+
+
 def trips(spark: SparkSession, root: str, service: str) -> DataFrame:
     """Raw trips of one service (``yellow``, ``green`` or ``fhv``)."""
-    return read_table(spark, root, f"{service}_trips")
+    return spread_narrow(read_table(spark, root, f"{service}_trips"))
 
 
 def month_key(month: str | dt.date) -> str:

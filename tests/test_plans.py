@@ -57,7 +57,9 @@ def test_insert_only_target_is_read_bucketed_without_a_shuffle(spark, small):
         plan = plan_of(anti_join_new_rows(staged, wh.table("t"), "unique_row_id"))
         assert "Bucketed: true" in plan
         tree = plan.split("\n\n")[0]
-        assert "SortMergeJoin" in tree and tree.count("Exchange (") == 1
+        assert "SortMergeJoin" in tree
+        # only the month's rows are hashed on the key; the bucketed table is not
+        assert plan.count("hashpartitioning(unique_row_id") == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
