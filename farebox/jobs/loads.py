@@ -5,15 +5,14 @@ zone history."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farebox.operators.tables import Warehouse
-from farebox.operators.transforms import anti_join_new_rows, after_high_water_mark as keep_newer
 from farebox.jobs import models as models_sql
+from farebox.operators.tables import Warehouse
+from farebox.operators.transforms import after_high_water_mark as keep_newer
+from farebox.operators.transforms import anti_join_new_rows
 from farebox.plans import history, loads, models
 from farebox.schemas import FACT_COLUMNS
 from farebox.session import configure
-from farebox.sources import trips as src
 from farebox.sources.trips import before_month, from_month, month_range, of_file, of_files, read_table, trips
 
 DEFAULT_BUCKETS = 8

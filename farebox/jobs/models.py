@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import lookups, quality
+from farebox.operators import lookups, quality, transforms
 from farebox.operators.tables import Warehouse
-from farebox.plans import models, staging
+from farebox.plans import loads, models, staging
+from farebox.schemas import TRIP_KEY
 from farebox.session import configure
 from farebox.sources.trips import read_table, trips
 
@@ -43,13 +44,10 @@ def union_positional(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    from farebox.operators.transforms import dedup_keep_first as keep_first
-    from farebox.schemas import TRIP_KEY
-
     unified = models.unify_trips(
         [staging.stage_green(trips(spark, root, "green")), staging.stage_yellow(trips(spark, root, "yellow"))]
     )
-    return keep_first(unified, TRIP_KEY, "dropoff_datetime")
+    return transforms.dedup_keep_first(unified, TRIP_KEY, "dropoff_datetime")
 
 
 def clean_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -88,8 +86,6 @@ def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def max_pickup_time(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     return fact_trips(spark, root).agg(F.max("pickup_datetime").alias("max_pickup_datetime"))
 
 
@@ -157,8 +153,6 @@ def build_all(wh: Warehouse, green_raw: DataFrame, yellow_raw: DataFrame, fhv_ra
     merged by ``trip_id`` once it exists.  A rerun over the same inputs leaves every
     table with the same rows.
     """
-    from farebox.plans import loads
-
     spark = wh.spark
     views = publish_views(spark, wh.database, {
         "stg_green_tripdata": staging.stage_green(green_raw),

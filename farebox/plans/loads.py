@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.functions import month_start, row_fingerprint, typed_columns
 from farebox.operators.tables import Warehouse, partition_values
 from farebox.operators.transforms import anti_join_new_rows, after_high_water_mark
 from farebox.schemas import GREEN_CSV, PICKUP_COLUMN, DROPOFF_COLUMN, YELLOW_CSV
+from farebox.sources.files import read_csv_by_position
 from farebox.sources.trips import of_file
 
 RAW_COLUMNS = {"yellow": YELLOW_CSV.names, "green": GREEN_CSV.names}
@@ -125,10 +127,6 @@ def incremental_batch(batch: DataFrame, target: DataFrame | None, column: str =
 def staging_schema(service: str):
     """Merge staging layout: fingerprint, file name, then the raw columns with
     vendor, rate code and locations as text."""
-    from pyspark.sql import types as T
-
-    from farebox.schemas import GREEN_CSV, YELLOW_CSV
-
     raw = {"yellow": YELLOW_CSV, "green": GREEN_CSV}[service]
     fields = [T.StructField(ID_KEY, T.StringType()), T.StructField("filename", T.StringType())]
     for f in raw.fields:
@@ -140,11 +138,9 @@ def reload_staging(wh: Warehouse, table: str, csv_path: str, service: str) -> No
     """Empty the staging table and bulk-load one CSV file into its raw columns by
     position; fingerprint and file name stay NULL until a later step sets them.
     The new rows are swapped in as a whole, so readers never see a half-load."""
-    from farebox.sources.files import read_csv_by_position
-
     schema = staging_schema(service)
     wh.create(table, schema)
-    raw_schema = type(schema)(schema.fields[2:])
+    raw_schema = T.StructType(schema.fields[2:])
     rows = read_csv_by_position(wh.spark, csv_path, raw_schema)
     loaded = rows.select(
         F.lit(None).cast("string").alias(ID_KEY), F.lit(None).cast("string").alias("filename"), *raw_schema.names
