@@ -34,7 +34,9 @@ def number_text(c: str | Column) -> Column:
         r"\.$",
         "",
     )
-    return F.when(c.isNull(), F.lit(None)).otherwise(F.coalesce(plain, c.cast("string")))
+    # values of 1e20 and above have no fraction; they print as whole numbers
+    whole = c.try_cast("decimal(38,0)").cast("string")
+    return F.when(c.isNull(), F.lit(None)).otherwise(F.coalesce(plain, whole, c.cast("string")))
 
 
 def value_text(c: str | Column, data_type: T.DataType) -> Column:

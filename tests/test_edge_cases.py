@@ -236,3 +236,11 @@ def test_report_keeps_negative_totals_and_check_fails(spark):
     checks = quality.run_checks(report, interval.REPORT_CHECKS)
     with pytest.raises(quality.CheckFailed):
         quality.enforce(checks)
+
+
+def test_number_text_never_uses_an_exponent(spark):
+    from farebox.functions import number_text
+
+    df = spark.createDataFrame([(0.0,), (-0.5,), (100.0,), (1e-7,), (1e21,), (-12.30,)], "x double")
+    got = [r[0] for r in df.select(number_text("x")).collect()]
+    assert got == ["0", "-0.5", "100", "0.0000001", "1000000000000000000000", "-12.3"]
