@@ -87,6 +87,13 @@ class Warehouse:
             f"{clauses} LOCATION {_sql_text(self._folder(table))}"
         )
 
+    def external(self, table: str, location: str, file_format: str = "parquet") -> DataFrame:
+        """Name files in place as a table, without copying them."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} USING {file_format} LOCATION {_sql_text(location)}"
+        )
+        return self.table(table)
+
     def drop(self, table: str) -> None:
         """Forget a table.  Its folders stay, since the tables are external."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")

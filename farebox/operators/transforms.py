@@ -51,6 +51,20 @@ def union_positional(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.union(second)
 
 
+def filter_not_null(df: DataFrame, *columns: str) -> DataFrame:
+    """Drop rows missing any of the required values."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def preview(df: DataFrame, n: int, order_by: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows (``n = 0`` keeps only the schema); ordered first when
+    ``order_by`` is given, so repeated previews agree."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 def filter_interval(df: DataFrame, column: str, start, end) -> DataFrame:
     """Half-open window ``start <= column < end``."""
     c = F.col(column)

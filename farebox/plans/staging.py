@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import safe_int
+from farebox.operators.transforms import filter_not_null
 from farebox.schemas import MONEY_TYPE, STAGED_COLUMNS
 
 
@@ -39,7 +40,7 @@ def stage_green(raw: DataFrame) -> DataFrame:
         "payment_type": safe_int("payment_type"),
         "service_type": F.lit("Green"),
     }
-    return raw.where(F.col("VendorID").isNotNull()).select(*[cols[c].alias(c) for c in STAGED_COLUMNS])
+    return filter_not_null(raw, "VendorID").select(*[cols[c].alias(c) for c in STAGED_COLUMNS])
 
 
 def stage_yellow(raw: DataFrame) -> DataFrame:
@@ -68,13 +69,13 @@ def stage_yellow(raw: DataFrame) -> DataFrame:
         "payment_type": _strict("payment_type", "int"),
         "service_type": F.lit("Yellow"),
     }
-    return raw.where(F.col("VendorID").isNotNull()).select(*[cols[c].alias(c) for c in STAGED_COLUMNS])
+    return filter_not_null(raw, "VendorID").select(*[cols[c].alias(c) for c in STAGED_COLUMNS])
 
 
 def stage_fhv(raw: DataFrame) -> DataFrame:
     """Seven renamed for-hire columns for rows with a dispatching base; values and
     types unchanged, text not trimmed."""
-    return raw.where(F.col("dispatching_base_num").isNotNull()).select(
+    return filter_not_null(raw, "dispatching_base_num").select(
         "dispatching_base_num",
         "pickup_datetime",
         F.col("dropOff_datetime").alias("dropoff_datetime"),
