@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-_ROW_COUNTS: dict[int, int] = {}
+_ROW_COUNTS: dict[tuple[str, int], int] = {}
 
 
 def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a lookup for broadcast only after checking its row count.
 
     The count is a scan of the lookup alone (stopped just past the bound) and is
-    remembered per plan, so a lookup joined twice is counted once.  Past the bound
+    remembered per plan within the application, so a lookup joined twice is
+    counted once.  Past the bound
     the frame is returned unhinted, and adaptive execution picks a shuffle join
     from runtime sizes.
     """
-    key = lookup.semanticHash()
+    key = (lookup.sparkSession.sparkContext.applicationId, lookup.semanticHash())
     if key not in _ROW_COUNTS:
         _ROW_COUNTS[key] = lookup.limit(max_rows + 1).count()
     return F.broadcast(lookup) if _ROW_COUNTS[key] <= max_rows else lookup
