@@ -111,7 +111,7 @@ def delete_insert(wh: Warehouse, table: str, batch: DataFrame, key: str) -> None
         wh.replace_partitions(table, batch, partition_values(batch, key))
         return
     current = wh.table(table)
-    kept = current.join(batch.select(key).distinct(), on=key, how="left_anti")
+    kept = anti_join_new_rows(current, batch.select(key).distinct(), key)
     staged_dir = wh._folder(table + "_staged")
     kept.unionByName(batch).write.parquet(staged_dir)
     wh.replace(table, wh.spark.read.parquet(staged_dir))

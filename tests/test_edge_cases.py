@@ -244,3 +244,15 @@ def test_number_text_never_uses_an_exponent(spark):
     df = spark.createDataFrame([(0.0,), (-0.5,), (100.0,), (1e-7,), (1e21,), (-12.30,)], "x double")
     got = [r[0] for r in df.select(number_text("x")).collect()]
     assert got == ["0", "-0.5", "100", "0.0000001", "1000000000000000000000", "-12.3"]
+
+
+def test_anti_join_splits_hot_keys_and_keeps_every_copy(spark):
+    # made-up rows: key "h" is hot in the source, "g" is hot but already loaded
+    src = spark.createDataFrame([("h", i) for i in range(6)] + [("g", i) for i in range(5)] + [("a", 1), ("b", 2)],
+                                "k string, v int")
+    target = spark.createDataFrame([("g",), ("b",), ("b",)], "k string")
+    plain = transforms.anti_join_new_rows(src, target, "k", hot_rows=10**9)
+    split = transforms.anti_join_new_rows(src, target, "k", hot_rows=3)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+    assert sorted(r.k for r in split.collect()) == ["a"] + ["h"] * 6
+    assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
