@@ -88,6 +88,8 @@ MAX_HOT_KEYS = 100_000
 def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
     """Keys of ``df`` holding at least ``hot_rows`` rows, or None when there are
     none or too many to broadcast.  Counting per key aggregates map-side first."""
+    if df.limit(hot_rows).count() < hot_rows:
+        return None  # fewer rows than a hot key needs: nothing to split
     hot = df.groupBy(key).count().where(F.col("count") >= hot_rows).select(key)
     n = hot.limit(MAX_HOT_KEYS + 1).count()
     if n == 0 or n > MAX_HOT_KEYS:
