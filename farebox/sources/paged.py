@@ -47,14 +47,26 @@ def first_empty_page(fetch: Callable[[int], list], first: int = 1) -> int:
 
 
 def http_fetcher(endpoint: str, page_param: str = "page", timeout: float = 60.0) -> Callable[[int], list]:
+    """Fetch one page as a list of records.  ``endpoint`` is either a URL that gets
+    ``?page=N`` appended, or a template with ``{page}`` (any scheme urllib reads,
+    including ``file://`` for pages saved to shared storage)."""
+
     def fetch(page: int) -> list:
-        sep = "&" if "?" in endpoint else "?"
-        with urllib.request.urlopen(f"{endpoint}{sep}{page_param}={page}", timeout=timeout) as resp:
+        if "{page}" in endpoint:
+            url = endpoint.format(page=page)
+        else:
+            url = f"{endpoint}{'&' if '?' in endpoint else '?'}{page_param}={page}"
+        with urllib.request.urlopen(url, timeout=timeout) as resp:
             return json.loads(resp.read().decode("utf-8"))
 
     return fetch
 
 
+def register(spark: SparkSession) -> None:
+    """Make ``spark.read.format("paged_json")`` available in this session."""
+    spark.dataSource.register(PagedJsonSource)
+
+
 class _PageRange(InputPartition):
     def __init__(self, start: int, stop: int):
         super().__init__((start, stop))

@@ -37,3 +37,20 @@ def test_pages_stop_at_first_empty_page_and_keep_repeats(spark, tmp_path):
     assert landed.columns == ["a", "t", "payment_type"]
     assert dict(landed.dtypes)["a"] == "double" and dict(landed.dtypes)["t"] == "string"
     assert landed.where(F.col("payment_type") == "Card").count() == 1
+
+
+def test_paged_source_reads_saved_pages_on_executors(spark, small, tmp_path):
+    import duckdb
+
+    from farebox.sources.paged import register
+
+    rows = duckdb.connect().execute(
+        f"SELECT page, body FROM read_parquet('{small}/api_pages.parquet') WHERE resource = 'rides/feed-000' ORDER BY page"
+    ).fetchall()
+    for page, body in rows:
+        (tmp_path / f"page-{page}.json").write_text(body)
+    register(spark)
+    read = spark.read.format("paged_json").option("endpoint", f"file://{tmp_path}/page-{{page}}.json") \
+        .option("pages_per_partition", 1).load()
+    pages = spark.createDataFrame([("r", p, b) for p, b in rows], "resource string, page int, body string")
+    assert read.count() == records_of_pages(pages).count() > 0
