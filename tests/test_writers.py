@@ -75,3 +75,13 @@ def test_revenue_on_odd_tables_matches_fact_totals(spark, data_root):
     fact = models.fact_trips(spark, odd)
     revenue = monthly_zone_revenue(fact)
     assert revenue.agg({"total_monthly_trips": "sum"}).first()[0] == fact.count()
+
+
+def test_database_row_probe(spark):
+    from farebox.sources import jdbc
+
+    url = jdbc.embedded_url()
+    assert not jdbc.has_rows(spark, url, "probe_table", '"batch_id" = 1')
+    jdbc.append(spark.createDataFrame([(1,)], "batch_id bigint"), url, "probe_table")
+    assert jdbc.has_rows(spark, url, "probe_table", '"batch_id" = 1')
+    assert not jdbc.has_rows(spark, url, "probe_table", '"batch_id" = 2')
