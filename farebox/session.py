@@ -64,10 +64,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/farebox/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def run_suffix() -> str:
-    return uuid.uuid4().hex[:10]
-
-
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -80,21 +76,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the data files directly or recursively under a folder."""
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    out = []
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        name = files.next().getPath().toString()
-        leaf = name.rsplit("/", 1)[-1]
-        if not leaf.startswith(("_", ".")):
-            out.append(name)
-    return sorted(out)
-
-
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (one listing call)."""
     fs, hpath = _fs_path(spark, path)

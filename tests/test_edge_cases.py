@@ -256,3 +256,12 @@ def test_anti_join_splits_hot_keys_and_keeps_every_copy(spark):
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
     assert sorted(r.k for r in split.collect()) == ["a"] + ["h"] * 6
     assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sql_over_views_and_ordered_preview(spark):
+    from farebox.sources.files import sql_over_views
+
+    a = spark.createDataFrame([(3,), (1,), (2,)], "x int")
+    out = sql_over_views(spark, "SELECT x * 10 AS y FROM numbers_for_test", numbers_for_test=a)
+    assert [r.y for r in transforms.preview(out, 2, ["y"]).collect()] == [10, 20]
+    assert transforms.preview(out, 0).count() == 0 and transforms.preview(out, 0).columns == ["y"]
