@@ -148,10 +148,12 @@ def build_all(wh: Warehouse, green_raw: DataFrame, yellow_raw: DataFrame, fhv_ra
     """Build the model graph in dependency order and return monthly revenue.
 
     Staged models are views; their not-null tests run before anything that reads
-    them, and a failure stops every dependant (all marts read both trip views).
-    Clean trips, dimensions and revenue are rebuilt and swapped in; the fact is
-    merged by ``trip_id`` once it exists.  A rerun over the same inputs leaves every
-    table with the same rows.
+    them.  A failing test skips every model that depends on the failing view (all
+    trip marts read both trip views) while models that do not, such as the zone
+    dimension, are still built; the build then fails with the test report.  Clean
+    trips, dimensions and revenue are rebuilt and swapped in; the fact is merged by
+    ``trip_id`` once it exists.  A rerun over the same inputs leaves every table
+    with the same rows.
     """
     spark = wh.spark
     views = publish_views(spark, wh.database, {
@@ -164,14 +166,17 @@ def build_all(wh: Warehouse, green_raw: DataFrame, yellow_raw: DataFrame, fhv_ra
         for name, checks in STAGED_TESTS.items()
     ]
     wh.replace("model_tests", reports[0].unionByName(reports[1]))
-    quality.enforce(wh.table("model_tests"))
+    failed = {r.model for r in wh.table("model_tests").where(~F.col("passed")).select("model").distinct().collect()}
+
+    wh.replace("dim_zones", lookups.dim_zones(zones))
+    if failed:
+        quality.enforce(wh.table("model_tests"))
 
     keyed = models.keyed_trips([views["stg_green_tripdata"], views["stg_yellow_tripdata"]])
     wh.replace("clean_trips", lookups.join_payment_default(keyed, payments).select(*models.CLEAN_COLUMNS))
     fact = models.fact_trips(wh.table("clean_trips"), zones)
     loads.merge_upsert(wh, "fact_trips", fact)
     fact_table = wh.table("fact_trips").drop("pickup_month")
-    wh.replace("dim_zones", lookups.dim_zones(zones))
     wh.replace("dim_vendors", models.dim_vendors(fact_table))
     wh.replace("monthly_zone_revenue", models.monthly_zone_revenue(fact_table))
     return wh.table("monthly_zone_revenue")

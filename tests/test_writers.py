@@ -85,3 +85,24 @@ def test_database_row_probe(spark):
     jdbc.append(spark.createDataFrame([(1,)], "batch_id bigint"), url, "probe_table")
     assert jdbc.has_rows(spark, url, "probe_table", '"batch_id" = 1')
     assert not jdbc.has_rows(spark, url, "probe_table", '"batch_id" = 2')
+
+
+def test_failed_staging_test_skips_dependants_but_builds_the_rest(spark, small):
+    from pyspark.sql import functions as F
+
+    from farebox.operators.quality import CheckFailed
+
+    configure(spark)
+    payments, zones = read_table(spark, small, "payment_descriptions"), read_table(spark, small, "taxi_zones")
+    # a made-up defect: one green trip loses its pickup time
+    green = trips(spark, small, "green")
+    broken = green.unionByName(
+        green.limit(1).withColumn("VendorID", F.lit(1)).withColumn("lpep_pickup_datetime", F.lit(None).cast("timestamp_ntz"))
+    )
+    wh = Warehouse.for_run(spark, "test_failed_build")
+    with pytest.raises(CheckFailed):
+        models.build_all(wh, broken, trips(spark, small, "yellow"), trips(spark, small, "fhv"), payments, zones)
+    assert wh.exists("dim_zones") and wh.exists("model_tests")
+    assert not wh.exists("clean_trips") and not wh.exists("monthly_zone_revenue")
+    failing = wh.table("model_tests").where(~F.col("passed")).collect()
+    assert [(r.model, r.column) for r in failing] == [("stg_green_tripdata", "pickup_datetime")]
