@@ -4,6 +4,7 @@ their checks, and the end-to-end window refresh."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,7 +137,7 @@ def check_no_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def check_custom(spark: SparkSession, root: str) -> DataFrame:
     """The duplicate-key check written as a query over the published staging view."""
     configure(spark)
-    view = f"trips_staging_{abs(hash((root, START, END))) % 10**8}"
+    view = f"trips_staging_{uuid.uuid4().hex[:8]}"
     _staged(spark, root).createOrReplaceTempView(view)
     keys = ", ".join(interval.INTERVAL_KEY)
     query = f"SELECT count(*) - count(DISTINCT struct({keys})) FROM {view}"
