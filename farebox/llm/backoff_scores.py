@@ -24,6 +24,24 @@ LEAST_DOCUMENTS = 2
 SHIFT = 1 << 32
 
 
+def _pairs_by_text(texts: list[str | None], tokens: WordTokens) -> tuple[list, list]:
+    """Distinct neighbouring pairs of each text, and how often each occurs in it."""
+    pairs, times = [], []
+    for text in texts:
+        ids = np.frombuffer(tokens.encode(text), "<u4").astype(np.int64)
+        before = np.concatenate(([END_OF_DOCUMENT], ids[:-1]))
+        found, counts = np.unique(before * SHIFT + ids, return_counts=True)
+        pairs.append(found)
+        times.append(counts)
+    return pairs, times
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def exploded_pairs(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """A row for each distinct pair of neighbouring tokens in each document: doc_id, pair, times.
@@ -34,31 +52,41 @@ def exploded_pairs(documents: DataFrame, tokenizer_path: str, id_column: str = "
 
     def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(Tokenizer.from_file(tokenizer_path))
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for start in range(0, len(texts), 256):
-                pairs, times = [], []
-                for text in texts[start:start + 256]:
-                    ids = np.frombuffer(tokens.encode(text), "<u4").astype(np.int64)
-                    before = np.concatenate(([END_OF_DOCUMENT], ids[:-1]))
-                    found, counts = np.unique(before * SHIFT + ids, return_counts=True)
-                    pairs.append(found)
-                    times.append(counts)
-                of = np.repeat(np.arange(start, start + len(pairs)), [len(p) for p in pairs])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(of)), pa.array(np.concatenate(pairs)),
-                     pa.array(np.concatenate(times).astype(np.int32))],
-                    names=["doc_id", "pair", "times"])
+        for batch in _in_slices(batches, 256):
+            pairs, times = _pairs_by_text(batch.column("text").to_pylist(), tokens)
+            of = np.repeat(np.arange(len(pairs)), [len(found) for found in pairs])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(of)), pa.array(np.concatenate(pairs)),
+                 pa.array(np.concatenate(times).astype(np.int32))],
+                names=["doc_id", "pair", "times"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(exploded, f"doc_id {kind}, pair long, times int")
 
 
-def pair_scores(pairs: DataFrame) -> DataFrame:
+def pair_counts(documents: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
+    """For each pair in the corpus: how often it was ``seen`` and in how many ``documents``."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = WordTokens(Tokenizer.from_file(tokenizer_path))
+        for batch in _in_slices(batches, 4096):
+            pairs, times = _pairs_by_text(batch.column(0).to_pylist(), tokens)
+            found, at, documents_with = np.unique(np.concatenate(pairs), return_inverse=True,
+                                                  return_counts=True)
+            seen = np.bincount(at, np.concatenate(times)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), pa.array(seen), pa.array(documents_with)],
+                names=["pair", "seen", "documents"])
+
+    partial = documents.select(F.col(text_column)).mapInArrow(
+        summed, "pair long, seen long, documents long")
+    return partial.groupBy("pair").agg(F.sum("seen").alias("seen"),
+                                       F.sum("documents").alias("documents"))
+
+
+def pair_scores(counts: DataFrame) -> DataFrame:
     """The log score of every pair: its share after the first token if several documents hold
     it, else ``BACKOFF`` times the share of its second token among all."""
-    counts = written(pairs.groupBy("pair").agg(
-        F.sum("times").alias("seen"), F.count("*").alias("documents")), "pair-counts")
     first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit(SHIFT - 1))
     # These have at most a row for each id of the vocabulary.
     context = counts.groupBy(first.alias("first")).agg(F.sum("seen").alias("of_first"))
@@ -82,7 +110,8 @@ def score_documents(documents: DataFrame, tokenizer_path: str, id_column: str =
     # A document sends each pair once, so even the most common pair has at most a row for each
     # document, and counts are summed before they are shuffled.
     pairs = exploded_pairs(documents, tokenizer_path, id_column, text_column)
-    return (pairs.join(pair_scores(pairs).hint("shuffle_hash"), "pair")
+    counts = written(pair_counts(documents, tokenizer_path, text_column), "pair-counts")
+    return (pairs.join(pair_scores(counts).hint("shuffle_hash"), "pair")
             .groupBy("doc_id").agg(F.sum("times").alias("n_tokens"),
                                    F.sum(F.col("times") * F.col("score")).alias("log_score"))
             .withColumn("mean_score", F.col("log_score") / F.col("n_tokens")))
