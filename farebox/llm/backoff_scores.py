@@ -1,6 +1,6 @@
 """Language-model scores of documents by stupid backoff, computed with joins.
 
-The units are ids of a public tokenizer, so a pair of them is an exact 64-bit key and the table
+The units are ids of a public tokenizer, so a pair of them is an exact 32-bit key and the table
 of single ids never has more rows than the vocabulary.
 """
 
@@ -21,7 +21,8 @@ BACKOFF = 0.4
 # A pair that one document alone holds is known only from the text that it scores, so it counts
 # as unseen.
 LEAST_DOCUMENTS = 2
-SHIFT = 1 << 32
+# Ids of the vocabulary take 16 bits, so a pair takes 32.
+ID_BITS = 16
 
 
 def _pairs_by_text(texts: list[str | None], tokens: WordTokens) -> tuple[list, list]:
@@ -30,7 +31,7 @@ def _pairs_by_text(texts: list[str | None], tokens: WordTokens) -> tuple[list, l
     for text in texts:
         ids = np.frombuffer(tokens.encode(text), "<u4").astype(np.int64)
         before = np.concatenate(([END_OF_DOCUMENT], ids[:-1]))
-        found, counts = np.unique(before * SHIFT + ids, return_counts=True)
+        found, counts = np.unique(before << ID_BITS | ids, return_counts=True)
         pairs.append(found)
         times.append(counts)
     return pairs, times
@@ -87,7 +88,8 @@ def pair_counts(documents: DataFrame, tokenizer_path: str, text_column: str = "t
 def pair_scores(counts: DataFrame) -> DataFrame:
     """The log score of every pair: its share after the first token if several documents hold
     it, else ``BACKOFF`` times the share of its second token among all."""
-    first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND(F.lit(SHIFT - 1))
+    first, second = F.shiftright("pair", ID_BITS), F.col("pair").bitwiseAND(
+        F.lit((1 << ID_BITS) - 1))
     # These have at most a row for each id of the vocabulary.
     context = counts.groupBy(first.alias("first")).agg(F.sum("seen").alias("of_first"))
     single = counts.groupBy(second.alias("second")).agg(F.sum("seen").alias("of_second"))
@@ -107,6 +109,8 @@ def score_documents(documents: DataFrame, tokenizer_path: str, id_column: str =
     tokens) and ``mean_score``.  A null text counts as empty.  Repeated rows of one id, and rows
     without an id, are scored together.
     """
+    if Tokenizer.from_file(tokenizer_path).get_vocab_size() > 1 << ID_BITS:
+        raise ValueError("the vocabulary has more ids than a pair's key can tell apart")
     # A document sends each pair once, so even the most common pair has at most a row for each
     # document, and counts are summed before they are shuffled.
     pairs = exploded_pairs(documents, tokenizer_path, id_column, text_column)

@@ -3,8 +3,9 @@ shingle sets confirm them.
 
 Texts with equal shingle sets form one class first, so copies cost nothing further.  Within a
 bucket of a band, every class is compared with the smallest one; that joins most near copies.
-A second pass then compares, within each bucket, exactly those that are still apart.  No pair
-that shares a band is left out, and large groups of alike texts never expand into all pairs.
+Classes that look alike form clusters.  In a cluster, those that are still apart are compared
+with the others tile by tile; across clusters, those that share a bucket are.  No pair that
+shares a band is left out, and large groups of alike texts never expand into all pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ LOW_BITS = 2
 # An estimate from 144 two-bit minima has a standard deviation of 3.5 points at 85 %; pairs are
 # sifted out only beyond five of them.
 SIFT_MARGIN = 0.175
+TILE = 256
 
 _RANDOM = np.random.default_rng(20_240_229)
 FACTORS = (_RANDOM.integers(0, 1 << 31, MINIMA, np.uint32) * 2 + 1).astype(np.uint32)[:, None]
@@ -123,6 +125,19 @@ def full_sets(documents: DataFrame, wanted: DataFrame, id_column: str, text_colu
     return rows.mapInArrow(gathered, f"id {kind}, members binary").dropDuplicates(["id"])
 
 
+def _shared(one: np.ndarray, other: np.ndarray) -> int:
+    """Number of common members of two sets without repeats."""
+    joint = np.concatenate((one, other))
+    joint.sort(kind="stable")
+    return int((joint[1:] == joint[:-1]).sum())
+
+
+def _similar(one: bytes, other: bytes, percent: int) -> bool:
+    left, right = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+    shared = _shared(left, right)
+    return 100 * shared >= percent * (len(left) + len(right) - shared)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("left")), "a")
@@ -130,19 +145,59 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def similar(left, right):
-        def check(a: bytes, b: bytes) -> bool:
-            one, other = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            joint = np.concatenate((one, other))
-            joint.sort(kind="stable")
-            shared = int((joint[1:] == joint[:-1]).sum())
-            return 100 * shared >= percent * (len(joint) - shared)
-
         import pandas as pd
-        return pd.Series([check(a, b) for a, b in zip(left, right)], dtype=bool)
+        return pd.Series([_similar(a, b, percent) for a, b in zip(left, right)], dtype=bool)
 
     return both.where(similar("left", "right")).select("a", "b")
 
 
+def tile_links(members: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs (a, b) between the components of each cluster.
+
+    ``members`` has id, n, bits, members (the full set), cluster and component.  Documents
+    outside a cluster's most frequent component meet all those of other components, in tiles of
+    about ``TILE`` documents each way, so no task needs a whole cluster.
+    """
+    parts = members.groupBy("cluster", "component").agg(F.count("*").alias("rows"))
+    mixed_clusters = parts.groupBy("cluster").agg(
+        F.max(F.struct("rows", "component"))["component"].alias("main"),
+        F.ceil(F.sum("rows") / TILE).alias("tiles"), F.count("*").alias("parts"),
+    ).where("parts > 1").drop("parts")
+    tiled = members.join(mixed_clusters, "cluster").withColumn(
+        "tile", F.pmod(F.xxhash64("id"), F.col("tiles")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
+    outside = tiled.where("component <> main").withColumn("across", every)
+    # New aliases keep the two sides of the co-group apart.
+    everyone = tiled.select(
+        F.col("tile").alias("across"), every.alias("tile"),
+        *(F.col(c).alias(c) for c in tiled.columns if c != "tile"))
+    floor = percent / 100 - SIFT_MARGIN
+
+    def compare(left, right):
+        import pandas as pd
+        found = []
+        if len(left) and len(right):
+            theirs = np.stack(right["bits"].to_numpy())
+            sizes, groups = right["n"].to_numpy(), right["component"].to_numpy()
+            ids, main = right["id"].to_numpy(), right["main"].to_numpy()
+            for row in left.itertuples():
+                unlike = np.asarray(row.bits) ^ theirs
+                unlike = np.bitwise_or.reduce(unlike.reshape(len(right), LOW_BITS, -1), axis=1)
+                alike = 1 - np.bitwise_count(unlike.view(np.uint64)).sum(axis=1) / MINIMA
+                chance = 1 / 2 ** LOW_BITS
+                fits = (((alike - chance) / (1 - chance) >= floor) & (groups != row.component)
+                        & (100 * np.minimum(sizes, row.n) >= percent * np.maximum(sizes, row.n))
+                        & ((groups == main) | (ids > row.id)))
+                found += [(row.id, ids[at]) for at in np.nonzero(fits)[0]
+                          if _similar(row.members, right["members"].iat[at], percent)]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    keys = ["cluster", "tile", "across"]
+    kind = members.schema["id"].dataType.simpleString()
+    return outside.groupBy(*keys).cogroup(everyone.groupBy(*keys)).applyInPandas(
+        compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     percent: int = SIMILARITY_PERCENT,
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -169,16 +224,24 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     stars = places.join(shared, "bucket").where("id <> lead").select(
         F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
     x, y = classes.alias("x"), classes.alias("y")
-    near = (stars.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
-            .where(f"{sizes_fit} AND {bits_fit}").select("a", "b"))
+    near = written(stars.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
+                   .where(f"{sizes_fit} AND {bits_fit}").select("a", "b"), "alike")
     crowded = written(places.join(shared, "bucket", "left_semi").select("id").distinct(), "crowded")
     sets = written(full_sets(documents, crowded, id_column, text_column, shingle_words), "sets")
-    links = written(confirmed(near, sets, percent), "confirmed")
-    first = written(components(links), "components")
+    first = written(components(confirmed(near, sets, percent)), "components")
+    clusters = written(components(near).withColumnRenamed("component", "cluster"), "clusters")
+
+    def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+        return rows.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    within = written(tile_links(labelled(
+        classes.select("id", "n", "bits").join(clusters, "id").join(sets, "id"), first), percent),
+        "within")
 
-    # Members of a bucket that its most frequent component does not hold meet all the others.
-    grouped = classes.join(crowded, "id", "left_semi").join(first, "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
+    # Across clusters, members of a bucket that its most frequent cluster does not hold meet all
+    # the others.
+    grouped = labelled(classes.join(crowded, "id", "left_semi"),
+                       clusters.withColumnRenamed("cluster", "component"))
     spots = grouped.select("id", "component", F.explode("bands").alias("bucket"))
     mixed_buckets = (spots.groupBy("bucket", "component").agg(F.count("*").alias("members"))
                      .groupBy("bucket").agg(
@@ -194,9 +257,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         # Of the buckets that a pair shares, only the first reports it.
         " AND element_at(array_intersect(x.bands, y.bands), 1) = x.bucket")).select(
             F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    more = confirmed(missing, sets, percent)
     final = components(first.select(F.col("id").alias("a"), F.col("component").alias("b"))
-                       .union(more))
+                       .union(within).union(confirmed(missing, sets, percent)))
 
     groups = classes.join(final, "id", "left").select(
         *(F.col(c).alias(f"_{c}") for c in identity),
