@@ -36,7 +36,7 @@ def read_months(spark: SparkSession, root: str, services: Sequence[str] = SERVIC
 
 
 def _staged(spark, root, start=START, end=END, run_ts=RUN_TS, services=SERVICES) -> DataFrame:
-    ingested = src.ingest_months(spark, root, services, start, end, run_ts)
+    ingested = src.ingest_all(spark, root, services, run_ts)
     return interval.stage_interval(ingested, _names(spark, root), start, end)
 
 
@@ -106,7 +106,7 @@ def daily_payment_report(spark: SparkSession, root: str, start=START, end=END, r
 
 def join_payment_name(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    ingested = src.ingest_months(spark, root, SERVICES, START, END, RUN_TS)
+    ingested = src.ingest_all(spark, root, SERVICES, RUN_TS)
     latest = interval.latest_versions(ingested, START, END)
     return attach_payment_name(latest, _names(spark, root)).select(
         "pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "fare_amount",
@@ -180,6 +180,7 @@ def refresh_window(wh: Warehouse, spark: SparkSession, root: str, services: Sequ
     The ingestion table is partitioned by pickup date, so restaging a window reads
     only the window's dates however many runs the table holds.
     """
+    _require_midnight(start, end)
     ingested = src.ingest_months(spark, root, services, start, end, run_ts).withColumn(
         "pickup_date", F.to_date("pickup_datetime")
     )
@@ -226,10 +227,10 @@ def add_lineage(spark: SparkSession, root: str, run_ts=RUN_TS) -> DataFrame:
     )
 
 
-def normalize_names(spark: SparkSession, root: str) -> DataFrame:
-    """Common snake_case names for yellow trips (green works the same way)."""
+def normalize_names(spark: SparkSession, root: str, service: str = "yellow") -> DataFrame:
+    """Common snake_case names for the trips of one service."""
     configure(spark)
-    return src.normalize_names(src.trips(spark, root, "yellow"))
+    return src.normalize_names(src.trips(spark, root, service))
 
 
 def append_rows(spark: SparkSession, root: str, month: str = "2024-01",
@@ -249,8 +250,10 @@ def append_rows(spark: SparkSession, root: str, month: str = "2024-01",
 # names) for the default window.
 # ---------------------------------------------------------------------------
 
-def ingested_sql(service: str, months: Sequence[str], run_ts: str) -> str:
-    files = ", ".join(f"'{src.file_name(service, m)}'" for m in months)
+def ingested_sql(service: str, months: Sequence[str] | None, run_ts: str) -> str:
+    """Ingested rows of the files of ``months``, or of all files."""
+    files = ", ".join(f"'{src.file_name(service, m)}'" for m in months or ())
+    chosen = "true" if months is None else f"source_file IN ({files})"
     p = "tpep" if service == "yellow" else "lpep"
     ehail = "ehail_fee" if service == "green" else "CAST(NULL AS DOUBLE)"
     trip_type = "trip_type" if service == "green" else "CAST(NULL AS INTEGER)"
@@ -263,7 +266,7 @@ SELECT CAST(VendorID AS INTEGER) AS vendor_id, {p}_pickup_datetime AS pickup_dat
        mta_tax, tip_amount, tolls_amount, {ehail} AS ehail_fee, improvement_surcharge, total_amount,
        {trip_type} AS trip_type, congestion_surcharge, {airport} AS airport_fee, '{service}' AS taxi_type,
        TIMESTAMP '{run_ts}' AS extracted_at
-FROM {service}_trips WHERE source_file IN ({files})"""
+FROM {service}_trips WHERE {chosen}"""
 
 
 def read_months_sql(services: Sequence[str], start, end, run_ts) -> str:
@@ -271,6 +274,10 @@ def read_months_sql(services: Sequence[str], start, end, run_ts) -> str:
     return "\nUNION ALL\n".join(ingested_sql(s, months, run_ts) for s in services)
 
 
+def read_all_sql(services: Sequence[str], run_ts) -> str:
+    return "\nUNION ALL\n".join(ingested_sql(s, None, run_ts) for s in services)
+
+
 _OTHER_ORDER = (
     "vendor_id NULLS FIRST, passenger_count NULLS FIRST, trip_distance NULLS FIRST, ratecode_id NULLS FIRST, "
     "store_and_fwd_flag NULLS FIRST, payment_type NULLS FIRST, extra NULLS FIRST, mta_tax NULLS FIRST, "
@@ -335,12 +342,13 @@ _DUP = ("no_duplicate_trips", _KEY_TEXT,
         f"count(*) - count(DISTINCT struct_pack(pickup_datetime, dropoff_datetime, pu_location_id, do_location_id, fare_amount))")
 
 READ_MONTHS_SQL = read_months_sql(SERVICES, START, END, RUN_TS)
-STAGE_INTERVAL_SQL = stage_interval_sql(READ_MONTHS_SQL, START, END)
+READ_ALL_SQL = read_all_sql(SERVICES, RUN_TS)
+STAGE_INTERVAL_SQL = stage_interval_sql(READ_ALL_SQL, START, END)
 DAILY_PAYMENT_REPORT_SQL = daily_report_sql(STAGE_INTERVAL_SQL)
 JOIN_PAYMENT_NAME_SQL = f"""
 SELECT s.pickup_datetime, s.dropoff_datetime, s.pu_location_id, s.do_location_id, s.fare_amount, s.payment_type,
        n.payment_type_name
-FROM ({latest_versions_sql(READ_MONTHS_SQL, START, END)}) s
+FROM ({latest_versions_sql(READ_ALL_SQL, START, END)}) s
 LEFT JOIN payment_names n ON s.payment_type = n.payment_type_id"""
 TOP_PAYMENT_TYPES_SQL = f"""
 SELECT payment_type_name, CAST(sum(total_trips) AS BIGINT) AS trips FROM ({DAILY_PAYMENT_REPORT_SQL})
@@ -365,10 +373,10 @@ RUN_CHECKS_REPORT_SQL = checks_sql(
     [_nn("pickup_date"), _nn("taxi_type")] + [_neg(m) for m in interval.REPORT_MEASURES],
 )
 REPLACE_INTERVAL_SQL = f"""
-SELECT * FROM ({stage_interval_sql(read_months_sql(SERVICES, PRIOR_START, PRIOR_END, PRIOR_RUN), PRIOR_START, PRIOR_END)})
+SELECT * FROM ({stage_interval_sql(read_all_sql(SERVICES, PRIOR_RUN), PRIOR_START, PRIOR_END)})
 WHERE NOT (pickup_datetime >= TIMESTAMP '{NEW_START}' AND pickup_datetime < TIMESTAMP '{NEW_END}')
 UNION ALL
-SELECT * FROM ({stage_interval_sql(read_months_sql(SERVICES, NEW_START, NEW_END, NEW_RUN), NEW_START, NEW_END)})"""
+SELECT * FROM ({stage_interval_sql(read_all_sql(SERVICES, NEW_RUN), NEW_START, NEW_END)})"""
 REFRESH_INTERVAL_SQL = daily_report_sql(
     stage_interval_sql(read_months_sql(SERVICES, START, END, "2024-02-02 06:00:00"), START, END)
 )

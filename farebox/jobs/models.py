@@ -19,18 +19,24 @@ def _lookups(spark: SparkSession, root: str):
 
 
 def stage_green(spark: SparkSession, root: str) -> DataFrame:
+    """Staged green trips, also readable as the view ``staged_green_tripdata``."""
     configure(spark)
-    return staging.stage_green(trips(spark, root, "green"))
+    staged = {"green_tripdata": staging.stage_green(trips(spark, root, "green"))}
+    return publish_views(spark, "staged", staged)["green_tripdata"]
 
 
 def stage_yellow(spark: SparkSession, root: str) -> DataFrame:
+    """Staged yellow trips, also readable as the view ``staged_yellow_tripdata``."""
     configure(spark)
-    return staging.stage_yellow(trips(spark, root, "yellow"))
+    staged = {"yellow_tripdata": staging.stage_yellow(trips(spark, root, "yellow"))}
+    return publish_views(spark, "staged", staged)["yellow_tripdata"]
 
 
 def stage_fhv(spark: SparkSession, root: str) -> DataFrame:
+    """Staged for-hire trips, also readable as the view ``staged_fhv_tripdata``."""
     configure(spark)
-    return staging.stage_fhv(trips(spark, root, "fhv"))
+    staged = {"fhv_tripdata": staging.stage_fhv(trips(spark, root, "fhv"))}
+    return publish_views(spark, "staged", staged)["fhv_tripdata"]
 
 
 def union_positional(spark: SparkSession, root: str) -> DataFrame:
@@ -85,8 +91,21 @@ def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
     return models.monthly_zone_revenue(fact_trips(spark, root))
 
 
+def _unified(spark: SparkSession, root: str) -> DataFrame:
+    """Staged green and yellow trips in one frame, repeats included."""
+    configure(spark)
+    return models.unify_trips(
+        [staging.stage_green(trips(spark, root, "green")), staging.stage_yellow(trips(spark, root, "yellow"))]
+    )
+
+
 def max_pickup_time(spark: SparkSession, root: str) -> DataFrame:
-    return fact_trips(spark, root).agg(F.max("pickup_datetime").alias("max_pickup_datetime"))
+    """The latest pickup time of the trip fact.
+
+    Pickup time is part of the key that the fact keeps one row for, so the staged rows have the
+    same maximum and need no deduplication.  The same holds for vendors.
+    """
+    return _unified(spark, root).agg(F.max("pickup_datetime").alias("max_pickup_datetime"))
 
 
 def dim_zones(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +114,7 @@ def dim_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_vendors(spark: SparkSession, root: str) -> DataFrame:
-    return models.dim_vendors(fact_trips(spark, root))
+    return models.dim_vendors(_unified(spark, root))
 
 
 def dev_sample(spark: SparkSession, root: str, target: str = "dev", window=("2024-01-01", "2024-02-01")) -> DataFrame:

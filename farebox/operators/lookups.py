@@ -5,29 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup larger than this is joined without a broadcast hint and left to the
-# optimizer; the seeds this library ships with have at most a few hundred rows.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-_ROW_COUNTS: dict[tuple[str, int], int] = {}
-
-
-def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a lookup for broadcast only after checking its row count.
-
-    The count is a scan of the lookup alone (stopped just past the bound) and is
-    remembered per plan within the application, so a lookup joined twice is
-    counted once.  Past the bound
-    the frame is returned unhinted, and adaptive execution picks a shuffle join
-    from runtime sizes.
-    """
-    key = (lookup.sparkSession.sparkContext.applicationId, lookup.semanticHash())
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if _ROW_COUNTS[key] <= max_rows else lookup
-
-
 def dim_zones(zones: DataFrame) -> DataFrame:
     """The zone dimension: ``location_id``, borough, zone and service zone, verbatim."""
     return zones.select(
@@ -38,10 +15,8 @@ def dim_zones(zones: DataFrame) -> DataFrame:
 def join_payment_default(trips: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Attach ``payment_type_description``.  A NULL code reads as 0 in key and output;
     a code with no lookup row keeps its value and gets 'Unknown'."""
-    lookup = bounded_broadcast(
-        descriptions.select(
-            F.col("payment_type").alias("_code"), F.col("description").alias("_description")
-        )
+    lookup = descriptions.select(
+        F.col("payment_type").alias("_code"), F.col("description").alias("_description")
     )
     keyed = trips.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
     joined = keyed.join(lookup, keyed["payment_type"] == lookup["_code"], "left")
@@ -52,10 +27,8 @@ def join_payment_default(trips: DataFrame, descriptions: DataFrame) -> DataFrame
 
 def join_payment_name(trips: DataFrame, names: DataFrame) -> DataFrame:
     """Attach ``payment_type_name``; NULL and unmatched codes get NULL."""
-    lookup = bounded_broadcast(
-        names.select(
-            F.col("payment_type_id").alias("_code"), F.col("payment_type_name").alias("_name")
-        )
+    lookup = names.select(
+        F.col("payment_type_id").alias("_code"), F.col("payment_type_name").alias("_name")
     )
     joined = trips.join(lookup, trips["payment_type"] == lookup["_code"], "left")
     return joined.withColumnRenamed("_name", "payment_type_name").drop("_code")
@@ -64,7 +37,6 @@ def join_payment_name(trips: DataFrame, names: DataFrame) -> DataFrame:
 def join_both_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickup and dropoff borough and zone from one zone table; every trip is kept."""
     z = zones.select(F.col("locationid").cast("int").alias("_loc"), "borough", "zone")
-    z = bounded_broadcast(z)
     pu = z.select(
         F.col("_loc").alias("_pu_loc"),
         F.col("borough").alias("pickup_borough"),
@@ -82,5 +54,5 @@ def join_both_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def join_pickup_zone(trips: DataFrame, zones: DataFrame, location: str = "PULocationID") -> DataFrame:
     """Inner join of trips to the zone of their pickup location; unmatched trips drop."""
-    z = bounded_broadcast(zones.select(F.col("locationid").cast("int").alias("_loc"), "zone"))
+    z = zones.select(F.col("locationid").cast("int").alias("_loc"), "zone")
     return trips.join(z, trips[location].cast("int") == z["_loc"], "inner").drop("_loc")

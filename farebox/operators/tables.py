@@ -181,7 +181,9 @@ class Warehouse:
         }
 
         def spec(v: str) -> str:
-            return f"PARTITION (`{part}` = {_sql_text(v)})"
+            # Rows with a NULL partition value lie in a folder of this name.
+            value = "NULL" if v == "__HIVE_DEFAULT_PARTITION__" else _sql_text(v)
+            return f"PARTITION (`{part}` = {value})"
 
         added = [v for v in sorted(written) if v not in existing]
         moved = [v for v in sorted(written) if v in existing]

@@ -77,44 +77,15 @@ def filter_between(df: DataFrame, column: str, lo, hi) -> DataFrame:
     return df.where(c.between(F.lit(str(lo)).cast("timestamp_ntz"), F.lit(str(hi)).cast("timestamp_ntz")))
 
 
-# A key with at least this many rows is handled apart from the shuffle join, so
-# no single task receives all of its rows.
-HOT_KEY_ROWS = 1_000_000
-# Hot keys are broadcast; there are at most rows / HOT_KEY_ROWS of them, and the
-# join checks the actual count against this bound before broadcasting.
-MAX_HOT_KEYS = 100_000
-
-
-def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
-    """Keys of ``df`` holding at least ``hot_rows`` rows, or None when there are
-    none or too many to broadcast.  Counting per key aggregates map-side first."""
-    if df.limit(hot_rows).count() < hot_rows:
-        return None  # fewer rows than a hot key needs: nothing to split
-    hot = df.groupBy(key).count().where(F.col("count") >= hot_rows).select(key)
-    n = hot.limit(MAX_HOT_KEYS + 1).count()
-    if n == 0 or n > MAX_HOT_KEYS:
-        return None
-    return hot
-
-
-def anti_join_new_rows(df: DataFrame, target: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def anti_join_new_rows(df: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose key no target row has; every occurrence is kept.
 
-    Both sides may be large, so the join shuffles (a target bucketed on the key is
-    read without a shuffle).  Keys that hold ``hot_rows`` or more rows of ``df`` are
-    split off first: their rows are checked against a broadcast of the (few) hot
-    keys the target has, so a key carrying a large share of the rows never lands
-    in one task.
+    The distinct keys of ``df`` are looked up in the target first (a target bucketed on the key
+    is read without a shuffle).  What is found has one row for each key, so adaptive execution
+    can split a key that holds a large share of ``df`` over many tasks.
     """
-    hot = hot_keys(df, key, hot_rows)
-    target_keys = target.select(key)
-    if hot is None:
-        return df.join(target_keys, on=key, how="left_anti")
-    hot_b = F.broadcast(hot)
-    cold = df.join(hot_b, on=key, how="left_anti").join(target_keys, on=key, how="left_anti")
-    present = target_keys.join(hot_b, on=key, how="left_semi").distinct()
-    fresh_hot = df.join(hot_b, on=key, how="left_semi").join(F.broadcast(present), on=key, how="left_anti")
-    return cold.unionByName(fresh_hot)
+    loaded = df.select(key).distinct().join(target.select(key), on=key, how="left_semi")
+    return df.join(loaded, on=key, how="left_anti")
 
 
 def after_high_water_mark(df: DataFrame, target: DataFrame, column: str, target_column: str | None = None) -> DataFrame:

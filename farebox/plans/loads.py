@@ -85,14 +85,17 @@ def merge_upsert(wh: Warehouse, table: str, source: DataFrame, key: str = "trip_
         # One pass over the source gives both the largest key count and the set of
         # touched partitions (one entry per partition, so the result stays small).
         per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(partition_by).alias("_p"))
-        summary = per_key.agg(F.max("_n").alias("n"), F.collect_set("_p").alias("parts")).first()
+        summary = per_key.agg(F.max("_n").alias("n"), F.collect_set("_p").alias("parts"),
+                              F.coalesce(F.bool_or(F.col("_p").isNull()), F.lit(False)).alias("none")).first()
         if summary["n"] is not None and summary["n"] > 1:
             raise ValueError(f"merge source repeats {key}")
         wh.create(table, rows.schema, partition_by=[partition_by])
         touched = list(summary["parts"] or [])
-        if not touched:
+        if not touched and not summary["none"]:
             return
-        current = wh.table(table).where(F.col(partition_by).isin(touched))
+        # Rows without a pickup time share the partition of NULL.
+        current = wh.table(table).where(F.col(partition_by).isin(touched)
+                                        | (F.col(partition_by).isNull() & F.lit(summary["none"])))
         kept = current.join(rows.select(key), on=key, how="left_anti")
         wh.replace_partitions(table, kept.unionByName(rows), touched)
     finally:

@@ -29,21 +29,12 @@ def snake_case(name: str) -> str:
 
 
 def first_empty_page(fetch: Callable[[int], list], first: int = 1) -> int:
-    """Number of the first page that returns no records, found with O(log n) calls
-    by doubling then bisection.  Assumes pages are contiguous and stable."""
-    if not fetch(first):
-        return first
-    lo, step = first, 1
-    while fetch(lo + step):
-        lo, step = lo + step, step * 2
-    hi = lo + step
-    while hi - lo > 1:
-        mid = (lo + hi) // 2
-        if fetch(mid):
-            lo = mid
-        else:
-            hi = mid
-    return hi
+    """Number of the first page that returns no records; later pages do not count, even if
+    they hold some, so every page up to it is asked for in turn."""
+    page = first
+    while fetch(page):
+        page += 1
+    return page
 
 
 def http_fetcher(endpoint: str, page_param: str = "page", timeout: float = 60.0) -> Callable[[int], list]:
@@ -115,8 +106,7 @@ def records_of_pages(pages: DataFrame, first: int = 1) -> DataFrame:
     """One row per record of a resource's pages, read from ``first`` up to (not
     including) the first page whose body is an empty array; later pages are
     ignored.  Records keep their JSON text; repeats across pages are kept."""
-    body = F.trim(F.col("body"))
-    stops = pages.where(body == "[]").groupBy("resource").agg(F.min("page").alias("_stop"))
+    stops = pages.where(F.json_array_length("body") == 0).groupBy("resource").agg(F.min("page").alias("_stop"))
     kept = pages.where(F.col("page") >= first).join(stops, "resource", "left").where(
         F.col("_stop").isNull() | (F.col("page") < F.col("_stop"))
     )

@@ -24,23 +24,9 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     return df.select(*columns) if columns else df
 
 
-def spread_narrow(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields far fewer partitions than the cluster has cores.
-
-    A table stored as one large row group reads as a single task, which would run
-    all casting and pre-shuffle work serially.  Such inputs are small by
-    construction (one split), so a round-robin repartition is cheap; a scan with
-    enough splits is returned unchanged and adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 < cores:
-        return df.repartition(cores)
-    return df
-
-
 def trips(spark: SparkSession, root: str, service: str) -> DataFrame:
     """Raw trips of one service (``yellow``, ``green`` or ``fhv``)."""
-    return spread_narrow(read_table(spark, root, f"{service}_trips"))
+    return read_table(spark, root, f"{service}_trips")
 
 
 def month_key(month: str | dt.date) -> str:
@@ -165,12 +151,27 @@ def ingest_months(
     the month starts before ``end``, renamed to common names, stamped with service and
     run time, and aligned by column name.  A missing file fails; no month, no rows."""
     months = months_between(start, end)
-    frames = []
+    picked = {}
     for service in services:
         raw = trips(spark, root, service)
         require_files(raw, service, months)
-        picked = of_files(raw, service, months)
-        frames.append(conform(add_lineage(normalize_names(picked), service, run_ts)))
+        picked[service] = of_files(raw, service, months)
+    return _ingested(picked, run_ts)
+
+
+def ingest_all(spark: SparkSession, root: str, services: Sequence[str], run_ts) -> DataFrame:
+    """Every delivered row of each service, whichever monthly file it came in.
+
+    Trips often arrive in the file of a neighbouring month, so a run window is staged from
+    this; its bounds on the pickup time are pushed down to the scan.
+    """
+    return _ingested({service: trips(spark, root, service) for service in services}, run_ts)
+
+
+def _ingested(raw: dict[str, DataFrame], run_ts) -> DataFrame:
+    """Common names, service and run time for the rows of several services, in one frame."""
+    frames = [conform(add_lineage(normalize_names(rows), service, run_ts))
+              for service, rows in raw.items()]
     out = frames[0]
     for other in frames[1:]:
         out = out.unionByName(other, allowMissingColumns=True)

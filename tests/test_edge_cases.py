@@ -246,16 +246,38 @@ def test_number_text_never_uses_an_exponent(spark):
     assert got == ["0", "-0.5", "100", "0.0000001", "1000000000000000000000", "-12.3"]
 
 
-def test_anti_join_splits_hot_keys_and_keeps_every_copy(spark):
+def test_anti_join_keeps_every_new_copy_in_a_join_that_can_be_split(spark):
     # made-up rows: key "h" is hot in the source, "g" is hot but already loaded
     src = spark.createDataFrame([("h", i) for i in range(6)] + [("g", i) for i in range(5)] + [("a", 1), ("b", 2)],
                                 "k string, v int")
     target = spark.createDataFrame([("g",), ("b",), ("b",)], "k string")
-    plain = transforms.anti_join_new_rows(src, target, "k", hot_rows=10**9)
-    split = transforms.anti_join_new_rows(src, target, "k", hot_rows=3)
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
-    assert sorted(r.k for r in split.collect()) == ["a"] + ["h"] * 6
-    assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+    new = transforms.anti_join_new_rows(src, target, "k")
+    assert sorted(r.k for r in new.collect()) == ["a"] + ["h"] * 6
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    # The side looked up has one row for each key, and no window or aggregate needs a key's rows together.
+    assert plan.index("Join LeftAnti") < plan.index("Join LeftSemi") < plan.index("Aggregate [k")
+
+
+def test_merge_upsert_keeps_rows_without_a_partition_value(spark):
+    wh = Warehouse.for_run(spark, "merge_null")
+    schema = "trip_id string, pickup_datetime timestamp_ntz, fare double"
+    for trip in [("a", None, 1.0), ("b", None, 2.0), ("a", None, 3.0)]:
+        loads.merge_upsert(wh, "m", spark.createDataFrame([trip], schema))
+    assert sorted((r.trip_id, r.fare) for r in wh.table("m").collect()) == [("a", 3.0), ("b", 2.0)]
+
+
+def test_run_window_holds_trips_of_any_monthly_file(spark, small, tmp_path):
+    """A January trip delivered in the February file belongs to January's window."""
+    from farebox.jobs import interval
+
+    for service, pickup in (("yellow", "tpep_pickup_datetime"), ("green", "lpep_pickup_datetime")):
+        rows = spark.read.parquet(f"{small}/{service}_trips.parquet").limit(1)
+        rows.withColumns({
+            pickup: F.lit("2024-01-31 23:00:00").cast("timestamp_ntz"), "fare_amount": F.lit(5.0),
+            "source_file": F.lit(f"{service}_tripdata_2024-02.parquet"),
+        }).write.parquet(f"{tmp_path}/{service}_trips.parquet")
+    spark.read.parquet(f"{small}/payment_names.parquet").write.parquet(f"{tmp_path}/payment_names.parquet")
+    assert sorted(r.taxi_type for r in interval.stage_interval(spark, str(tmp_path)).collect()) == ["green", "yellow"]
 
 
 def test_sql_over_views_and_ordered_preview(spark):

@@ -7,7 +7,7 @@ from farebox.sources.paged import first_empty_page, land_records, records_of_pag
 
 
 @pytest.mark.parametrize("last", [0, 1, 2, 3, 7, 8, 9, 100, 1023, 1024])
-def test_first_empty_page_by_doubling_and_bisection(last):
+def test_first_empty_page_ends_the_resource(last):
     calls = []
 
     def fetch(page):
@@ -15,7 +15,11 @@ def test_first_empty_page_by_doubling_and_bisection(last):
         return [page] if page <= last else []
 
     assert first_empty_page(fetch) == last + 1
-    assert len(calls) <= 2 * (last.bit_length() + 2)
+    assert calls == list(range(1, last + 2))
+
+
+def test_pages_after_an_empty_one_do_not_count():
+    assert first_empty_page(lambda page: [] if page in (3, 6) else [page]) == 3
 
 
 def test_snake_case_names():

@@ -58,8 +58,9 @@ def test_insert_only_target_is_read_bucketed_without_a_shuffle(spark, small):
         assert "Bucketed: true" in plan
         tree = plan.split("\n\n")[0]
         assert "SortMergeJoin" in tree
-        # only the month's rows are hashed on the key; the bucketed table is not
-        assert plan.count("hashpartitioning(unique_row_id") == 1
+        # The month's rows are hashed on the key, once for their distinct keys and once to remove
+        # what is loaded; the bucketed table is not.
+        assert plan.count("hashpartitioning(unique_row_id") == 2
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
