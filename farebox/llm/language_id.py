@@ -75,6 +75,19 @@ def blocks_of(text_letters: np.ndarray) -> list[np.ndarray]:
     return np.array_split(text_letters, parts)
 
 
+def products(blocks: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """Normalised presence vectors times ``weights``, a bounded number of blocks at a time."""
+    out = np.empty((len(blocks), weights.shape[1]), np.float32)
+    for at in range(0, len(blocks), ROWS_PER_PRODUCT):
+        part = blocks[at:at + ROWS_PER_PRODUCT]
+        rows = np.zeros((len(part), HASHED_GRAMS), np.float32)
+        for block, row in zip(part, rows):
+            presence(block, row)
+        norms = np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+        out[at:at + len(part)] = rows @ weights / norms
+    return out
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights`` has a column for each of ``languages``, for normalised presence vectors."""
@@ -82,17 +95,6 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
 
-    def scores(self, blocks: list[np.ndarray]) -> np.ndarray:
-        out = np.empty((len(blocks), len(self.languages)), np.float32)
-        for at in range(0, len(blocks), ROWS_PER_PRODUCT):
-            part = blocks[at:at + ROWS_PER_PRODUCT]
-            rows = np.zeros((len(part), HASHED_GRAMS), np.float32)
-            for block, row in zip(part, rows):
-                presence(block, row)
-            norms = np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
-            out[at:at + len(part)] = rows @ self.weights / norms
-        return out
-
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The best language and its score from 0 to 1 for each whole text."""
         every = [letters(text) for text in texts]
@@ -101,7 +103,7 @@ class LanguageModel:
         if not known or not self.languages:
             return names, values
         blocks = [blocks_of(every[i]) for i in known]
-        scores = self.scores([block for text in blocks for block in text])
+        scores = products([block for text in blocks for block in text], self.weights)
         starts = np.cumsum([0] + [len(text) for text in blocks[:-1]])
         means = np.add.reduceat(scores, starts) / np.array([[len(text)] for text in blocks])
         for i, mean in zip(known, means):
@@ -118,10 +120,6 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     languages = sorted({label for _, label in pairs})
     if not pairs:
         return LanguageModel([], np.zeros((HASHED_GRAMS, 0), np.float32))
-    rows = np.zeros((len(pairs), HASHED_GRAMS), np.float32)
-    for (block, _), row in zip(pairs, rows):
-        presence(block, row)
-    rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
     targets = np.array([[1.0 if label == name else -1.0 for name in languages]
                         for _, label in pairs])
     # As many landmarks of each language, evenly spread over its blocks.
@@ -130,11 +128,14 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     for column in range(len(languages)):
         own = np.nonzero(targets[:, column] > 0)[0]
         chosen += own[np.linspace(0, len(own) - 1, min(share, len(own))).astype(int)].tolist()
-    landmarks = rows[chosen].astype(np.float64)
-    values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
-    kept = values > 1e-6 * values.max()
-    to_features = landmarks.T @ (vectors[:, kept] / np.sqrt(values[kept]))
-    features = rows @ to_features
+    landmarks = np.zeros((len(chosen), HASHED_GRAMS), np.float32)
+    for at, row in zip(chosen, landmarks):
+        presence(pairs[at][0], row)
+    landmarks /= np.sqrt(landmarks.sum(axis=1, keepdims=True))
+    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
+    kept = values > 1e-5 * values.max()
+    to_features = landmarks.T @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
+    features = products([block for block, _ in pairs], to_features).astype(np.float64)
     # Every language weighs the same, however many blocks it has.
     weight = np.zeros(len(pairs))
     for column in range(len(languages)):
@@ -143,7 +144,7 @@ def fit(texts: list[str], labels: list[str]) -> LanguageModel:
     weighted = features * weight[:, None]
     gram = weighted.T @ features + RIDGE / len(pairs) * np.eye(features.shape[1])
     ridge = np.linalg.solve(gram, weighted.T @ targets)
-    return LanguageModel(languages, (to_features @ ridge).astype(np.float32))
+    return LanguageModel(languages, to_features @ ridge.astype(np.float32))
 
 
 def held_out(key: Column) -> Column:
