@@ -11,7 +11,7 @@ from farebox.operators.tables import Warehouse
 from farebox.operators.transforms import after_high_water_mark as keep_newer
 from farebox.operators.transforms import anti_join_new_rows
 from farebox.plans import history, loads, models
-from farebox.schemas import FACT_COLUMNS
+from farebox.schemas import FACT_COLUMNS, LATER_FEES
 from farebox.session import configure
 from farebox.sources.trips import before_month, from_month, month_range, of_file, of_files, read_table, trips
 
@@ -60,27 +60,29 @@ def new_rows_anti_join(spark: SparkSession, root: str, month: str = "2024-01") -
     configure(spark)
     raw = trips(spark, root, "yellow")
     source = loads.merge_layout(of_file(raw, "yellow", month), "yellow")
-    target = loads.merge_layout(before_month(raw, month), "yellow")
+    target = loads.merge_layout(before_month(raw, "yellow", month), "yellow")
     return anti_join_new_rows(source, target, "unique_row_id")
 
 
 def after_high_water_mark(spark: SparkSession, root: str, month: str = "2024-01") -> DataFrame:
     configure(spark)
     raw = trips(spark, root, "yellow")
-    return keep_newer(from_month(raw, month), before_month(raw, month), "tpep_pickup_datetime")
+    return keep_newer(from_month(raw, "yellow", month), before_month(raw, "yellow", month), "tpep_pickup_datetime")
 
 
-def _clean(spark, root, pick) -> DataFrame:
+def _clean(spark, root, pick, month: str, extra=()) -> DataFrame:
+    """Clean trips of the files that ``pick`` chooses by ``month``."""
     payments = read_table(spark, root, "payment_descriptions")
-    return models.clean_trips(pick(trips(spark, root, "green")), pick(trips(spark, root, "yellow")), payments)
+    green, yellow = (pick(trips(spark, root, service), service, month) for service in ("green", "yellow"))
+    return models.clean_trips(green, yellow, payments, extra)
 
 
 def merge_upsert(spark: SparkSession, root: str, month: str = "2024-03") -> DataFrame:
     """Merge the clean trips of one month's files into clean trips of earlier files."""
     configure(spark)
     wh = Warehouse.for_run(spark, "upsert")
-    loads.merge_upsert(wh, "clean_trips", _clean(spark, root, lambda d: before_month(d, month)))
-    loads.merge_upsert(wh, "clean_trips", _clean(spark, root, lambda d: of_files(d, "yellow", [month]).unionByName(of_files(d, "green", [month]))))
+    loads.merge_upsert(wh, "clean_trips", _clean(spark, root, before_month, month))
+    loads.merge_upsert(wh, "clean_trips", _clean(spark, root, of_file, month))
     return wh.table("clean_trips").drop("pickup_month")
 
 
@@ -90,14 +92,26 @@ def fact_trips_incremental(spark: SparkSession, root: str, month: str = "2024-01
     configure(spark)
     wh = Warehouse.for_run(spark, "fact_incremental")
     zones = read_table(spark, root, "taxi_zones")
-    target = models.fact_trips(_clean(spark, root, lambda d: before_month(d, month)), zones)
+    target = models.fact_trips(_clean(spark, root, before_month, month), zones)
     loads.merge_upsert(wh, "fact_trips", target)
-    batch = models.fact_trips(_clean(spark, root, lambda d: from_month(d, month)), zones)
+    batch = models.fact_trips(_clean(spark, root, from_month, month), zones)
     newer = loads.incremental_batch(batch, wh.table("fact_trips"))
     loads.merge_upsert(wh, "fact_trips", newer)
     return wh.table("fact_trips").select(*FACT_COLUMNS)
 
 
+def widen_trip_fact(spark: SparkSession, root: str, month: str = "2025-01") -> DataFrame:
+    """Merge the trips of files from ``month`` on, with two further fees, into a fact built from
+    earlier files.  Trips that only the earlier files hold have no value in the new columns."""
+    configure(spark)
+    wh = Warehouse.for_run(spark, "fact_widened")
+    zones = read_table(spark, root, "taxi_zones")
+    loads.merge_upsert(wh, "fact_trips", models.fact_trips(_clean(spark, root, before_month, month), zones))
+    newer = _clean(spark, root, from_month, month, LATER_FEES)
+    loads.merge_upsert(wh, "fact_trips", models.fact_trips(newer, zones, LATER_FEES))
+    return wh.table("fact_trips").select(*FACT_COLUMNS, *LATER_FEES)
+
+
 def delete_insert(spark: SparkSession, root: str) -> DataFrame:
     """Replace the 2024-03 file's rows and add the 2024-07 file's rows, by file name."""
     configure(spark)
@@ -251,8 +265,6 @@ def _fact_sql_where(condition: str) -> str:
     return sql
 
 
-
-
 MERGE_UPSERT_SQL = f"""
 WITH t AS ({_clean_sql_where(f"{_file_month()} < DATE '2024-03-01'")}),
      s AS ({_clean_sql_where("source_file IN ('yellow_tripdata_2024-03.parquet', 'green_tripdata_2024-03.parquet')")})
@@ -268,3 +280,25 @@ WITH t AS ({_fact_sql_where(f"{_file_month()} < DATE '2024-01-01'")}),
 SELECT * FROM l
 UNION ALL
 SELECT * FROM t WHERE trip_id NOT IN (SELECT trip_id FROM l)"""
+
+
+
+def _widened_sql(condition: str) -> str:
+    """The fact of raw rows meeting ``condition``, with the two later fees."""
+    sql = _fact_sql_where(condition)
+    for service, airport in (("Green", "NULL"), ("Yellow", "Airport_fee")):
+        sql = sql.replace(f"'{service}' AS service_type",
+                          f"'{service}' AS service_type, CAST(congestion_surcharge AS DECIMAL(38,9)) AS congestion_surcharge, "
+                          f"CAST({airport} AS DECIMAL(38,9)) AS airport_fee")
+    sql = sql.replace("payment_type NULLS FIRST)", "payment_type NULLS FIRST, congestion_surcharge NULLS FIRST, "
+                      "airport_fee NULLS FIRST)")
+    sql = sql.replace("SELECT t.vendor_id,", "SELECT t.congestion_surcharge, t.airport_fee, t.vendor_id,")
+    return f"SELECT * EXCLUDE (congestion_surcharge, airport_fee), congestion_surcharge, airport_fee FROM ({sql})"
+
+
+WIDEN_TRIP_FACT_SQL = f"""
+WITH t AS ({_fact_sql_where(f"{_file_month()} < DATE '2025-01-01'")}),
+     s AS ({_widened_sql(f"{_file_month()} >= DATE '2025-01-01'")})
+SELECT * FROM s
+UNION ALL BY NAME
+SELECT * FROM t WHERE trip_id NOT IN (SELECT trip_id FROM s)"""

@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions import month_start
 from farebox.operators import lookups, quality, transforms
 from farebox.operators.tables import Warehouse
 from farebox.plans import loads, models, staging
-from farebox.schemas import TRIP_KEY
+from farebox.schemas import PICKUP_COLUMN, TRIP_KEY
 from farebox.session import configure
-from farebox.sources.trips import read_table, trips
+from farebox.sources.trips import file_month, read_table, trips
 
 
 def _lookups(spark: SparkSession, root: str):
@@ -146,6 +147,43 @@ def fhv_monthly_base_trips(spark: SparkSession, root: str) -> DataFrame:
     return models.fhv_monthly_base_trips(staging.stage_fhv(trips(spark, root, "fhv")))
 
 
+def zone_pair_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trips between zones, to find the busiest corridors."""
+    return models.zone_pair_flows(fact_trips(spark, root))
+
+
+def service_share_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow, green and for-hire trips side by side for each pickup zone and month."""
+    _, zones = _lookups(spark, root)
+    hired = staging.stage_fhv(trips(spark, root, "fhv"))
+    return models.service_share_by_zone(fact_trips(spark, root), hired, zones)
+
+
+def quarterly_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Each service's revenue by quarter, compared with the year before."""
+    return models.quarterly_revenue_growth(fact_trips(spark, root))
+
+
+def trip_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Account for every delivered trip.  Fails when a trip of the written fact is missing or
+    comes from nowhere."""
+    fact = fact_trips_full(spark, root)
+    delivered = [
+        trips(spark, root, service).select(
+            F.col("VendorID").cast("int").alias("vendor_id"), F.col(PICKUP_COLUMN[service]).alias("pickup_datetime"),
+            F.col("PULocationID").cast("int").alias("pickup_location_id"), F.lit(service.capitalize()).alias("service_type"),
+            (file_month() != month_start(PICKUP_COLUMN[service])).alias("other_file"))
+        for service in PICKUP_COLUMN
+    ]
+    wh = Warehouse.for_run(spark, "audit")
+    wh.replace("trip_load_audit", models.trip_load_audit(delivered[0].unionByName(delivered[1]), fact))
+    audit = wh.table("trip_load_audit")
+    wrong = audit.where(F.col("delivered_rows") != F.col("no_vendor_rows") + F.col("duplicate_rows") + F.col("fact_trips"))
+    if not wrong.isEmpty():
+        raise ValueError(f"the trip fact does not account for all delivered trips: {wrong.first().asDict()}")
+    return audit
+
+
 def publish_views(spark: SparkSession, prefix: str, views: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Publish frames as session views named ``{prefix}_{name}``; returns the views."""
     out = {}
@@ -374,3 +412,55 @@ SELECT dispatching_base_num, CAST(date_trunc('month', pickup_datetime) AS DATE)
 FROM ({STAGE_FHV_SQL})
 GROUP BY 1, 2
 """
+
+ZONE_PAIR_FLOWS_SQL = f"""
+SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS trip_month,
+       coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone, coalesce(dropoff_zone, 'Unknown Zone') AS dropoff_zone,
+       count(*) AS total_trips, avg(trip_duration_minutes) AS avg_duration_minutes
+FROM ({FACT_TRIPS_SQL})
+GROUP BY 1, 2, 3
+"""
+
+SERVICE_SHARE_BY_ZONE_SQL = f"""
+WITH all_trips AS (
+  SELECT pickup_zone, pickup_datetime, service_type FROM ({FACT_TRIPS_SQL})
+  UNION ALL
+  SELECT z.zone, f.pickup_datetime, 'FHV' FROM ({STAGE_FHV_SQL}) f
+  LEFT JOIN taxi_zones z ON f.pickup_location_id = z.locationid),
+counted AS (
+  SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
+         CAST(date_trunc('month', pickup_datetime) AS DATE) AS trip_month, service_type, count(*) AS total_trips
+  FROM all_trips GROUP BY 1, 2, 3)
+SELECT *, total_trips / sum(total_trips) OVER (PARTITION BY pickup_zone, trip_month) AS zone_share FROM counted
+"""
+
+QUARTERLY_REVENUE_GROWTH_SQL = f"""
+WITH q AS (
+  SELECT service_type, CAST(date_trunc('quarter', pickup_datetime) AS DATE) AS quarter_start,
+         sum(coalesce(total_amount, 0)) AS revenue
+  FROM ({FACT_TRIPS_SQL}) GROUP BY 1, 2)
+SELECT q.service_type, q.quarter_start, CAST(q.revenue AS DOUBLE) AS revenue,
+       CAST(b.revenue AS DOUBLE) AS revenue_year_before,
+       CAST(q.revenue - b.revenue AS DOUBLE) / nullif(CAST(b.revenue AS DOUBLE), 0) AS growth
+FROM q LEFT JOIN q b ON b.service_type = q.service_type AND b.quarter_start = q.quarter_start - INTERVAL 1 YEAR
+"""
+
+TRIP_LOAD_AUDIT_SQL = f"""
+WITH raw AS (
+  SELECT 'Yellow' AS service_type, VendorID, tpep_pickup_datetime AS pickup, source_file FROM yellow_trips
+  UNION ALL
+  SELECT 'Green', VendorID, lpep_pickup_datetime, source_file FROM green_trips),
+delivered AS (
+  SELECT service_type, CAST(date_trunc('month', pickup) AS DATE) AS pickup_month, count(*) AS delivered_rows,
+         count(*) FILTER (WHERE VendorID IS NULL) AS no_vendor_rows,
+         count(*) FILTER (WHERE regexp_extract(source_file, '_([0-9]+-[0-9]+)[.]', 1) <> strftime(pickup, '%Y-%m'))
+           AS other_file_rows
+  FROM raw GROUP BY 1, 2),
+kept AS (
+  SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month, count(*) AS fact_trips
+  FROM ({FACT_TRIPS_SQL}) GROUP BY 1, 2)
+SELECT service_type, pickup_month, delivered_rows, no_vendor_rows,
+       delivered_rows - no_vendor_rows - coalesce(fact_trips, 0) AS duplicate_rows,
+       coalesce(fact_trips, 0) AS fact_trips, other_file_rows
+FROM delivered LEFT JOIN kept USING (service_type, pickup_month)
+"""

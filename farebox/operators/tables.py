@@ -14,12 +14,15 @@ import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox import session as fs
 
+# Rows whose partition value is NULL lie in a folder of this name.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -163,31 +166,60 @@ class Warehouse:
         """Replace the listed partitions of a partitioned table with ``rows``.
 
         ``rows`` holds the complete new content of the touched partitions and nothing
-        else.  It is written once to a new folder; each touched partition then points
-        at its new sub-folder, or is dropped when no row remains in it.  Partitions
-        not listed are not read or rewritten.
+        else.  Partitions not listed are not read or rewritten.
+        """
+        folder = self.write_partitions(table, rows)
+        listed = {NO_VALUE if v is None else str(v) for v in touched}
+        self.publish_partitions(table, folder, listed | self.partitions_in(table, folder))
+
+    def write_partitions(self, table: str, rows: DataFrame) -> str:
+        """Write rows for a partitioned table to a new folder, which readers do not see yet.
+
+        Rows of one partition are gathered first, so that not every task adds a file to every
+        partition; adaptive execution splits the partitions that are too large for a task.
         """
         (part,) = self._partition_columns(table)
         folder = self._folder(table)
-        self._aligned(table, rows).write.mode("errorifexists").partitionBy(part).parquet(folder)
+        rows = self._aligned(table, rows).hint("rebalance", F.col(part))
+        rows.write.mode("errorifexists").partitionBy(part).parquet(folder)
+        return folder
+
+    def partitions_in(self, table: str, folder: str) -> set[str]:
+        """Partition values, as text, that a folder from :meth:`write_partitions` holds."""
+        (part,) = self._partition_columns(table)
+        return {unquote(name[len(part) + 1:]) for name in fs.subfolders(self.spark, folder)
+                if name.startswith(part + "=")}
+
+    def partitions(self, table: str) -> set[str]:
+        """Partition values of the table, as text."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        return {unquote(r[0].split("=", 1)[1]) for r in rows}
+
+    def in_partitions(self, table: str, values: set[str]) -> Column:
+        """Condition for rows of the given partitions, which prunes the scan to them."""
+        (part,) = self._partition_columns(table)
+        kind = self.table(table).schema[part].dataType
+        known = [F.lit(v).cast(kind) for v in sorted(values - {NO_VALUE})]
+        return F.col(part).isin(known) | F.col(part).isNull() if NO_VALUE in values else F.col(part).isin(known)
+
+    def publish_partitions(self, table: str, folder: str, values: set[str]) -> None:
+        """Point the given partitions at their sub-folders of ``folder``; those that have none
+        there are dropped from the table."""
+        (part,) = self._partition_columns(table)
         written = {
             unquote(name[len(part) + 1:]): f"{folder}/{name}"
             for name in fs.subfolders(self.spark, folder)
             if name.startswith(part + "=")
         }
         name = self.name(table)
-        existing = {
-            unquote(r[0].split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        }
+        existing = self.partitions(table)
 
         def spec(v: str) -> str:
-            # Rows with a NULL partition value lie in a folder of this name.
-            value = "NULL" if v == "__HIVE_DEFAULT_PARTITION__" else _sql_text(v)
-            return f"PARTITION (`{part}` = {value})"
+            return f"PARTITION (`{part}` = {'NULL' if v == NO_VALUE else _sql_text(v)})"
 
-        added = [v for v in sorted(written) if v not in existing]
-        moved = [v for v in sorted(written) if v in existing]
-        dropped = [v for v in sorted({str(v) for v in touched}) if v not in written and v in existing]
+        added = sorted(v for v in values if v in written and v not in existing)
+        moved = sorted(v for v in values if v in written and v in existing)
+        dropped = sorted(v for v in values if v not in written and v in existing)
         if added:
             clauses = " ".join(f"{spec(v)} LOCATION {_sql_text(written[v])}" for v in added)
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")

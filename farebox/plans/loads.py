@@ -7,7 +7,6 @@ fingerprint the table lacks (insert-only merge), keyed merges replace rows by
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,32 +73,30 @@ def merge_upsert(wh: Warehouse, table: str, source: DataFrame, key: str = "trip_
                  partition_by: str = "pickup_month", partition_expr=None) -> None:
     """Replace target rows whose key the source has and insert the rest.
 
-    The table is partitioned by a value the key determines (the pickup month; the
-    key includes the pickup time), so only the partitions the source touches are
-    read and rewritten.  A source holding a key twice fails before anything is
-    written.
+    The table is partitioned by a value the key determines (the pickup month; the key includes
+    the pickup time).  The source is written once, as partitions.  Those that the table lacks
+    are published as they are; the others are merged with the table's rows first.  Columns that
+    the source brings are added to the table, where older rows read NULL.  A source holding a
+    key twice fails before anything is published.
     """
     expr = partition_expr if partition_expr is not None else month_start("pickup_datetime")
-    rows = source.withColumn(partition_by, expr).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # One pass over the source gives both the largest key count and the set of
-        # touched partitions (one entry per partition, so the result stays small).
-        per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(partition_by).alias("_p"))
-        summary = per_key.agg(F.max("_n").alias("n"), F.collect_set("_p").alias("parts"),
-                              F.coalesce(F.bool_or(F.col("_p").isNull()), F.lit(False)).alias("none")).first()
-        if summary["n"] is not None and summary["n"] > 1:
-            raise ValueError(f"merge source repeats {key}")
-        wh.create(table, rows.schema, partition_by=[partition_by])
-        touched = list(summary["parts"] or [])
-        if not touched and not summary["none"]:
-            return
-        # Rows without a pickup time share the partition of NULL.
-        current = wh.table(table).where(F.col(partition_by).isin(touched)
-                                        | (F.col(partition_by).isNull() & F.lit(summary["none"])))
-        kept = current.join(rows.select(key), on=key, how="left_anti")
-        wh.replace_partitions(table, kept.unionByName(rows), touched)
-    finally:
-        rows.unpersist()
+    rows = source.withColumn(partition_by, expr)
+    wh.create(table, rows.schema, partition_by=[partition_by])
+    wh.add_columns(table, rows)
+    folder = wh.write_partitions(table, rows)
+    arrived = wh.partitions_in(table, folder)
+    if not arrived:
+        return
+    batch = wh.spark.read.schema(wh.table(table).schema).parquet(folder)
+    if not batch.groupBy(key).count().where("count > 1").isEmpty():
+        raise ValueError(f"merge source repeats {key}")
+    shared = arrived & wh.partitions(table)
+    if shared:
+        wanted = wh.in_partitions(table, shared)
+        kept = wh.table(table).where(wanted).join(batch.where(wanted).select(key), on=key, how="left_anti")
+        merged = wh.write_partitions(table, kept.unionByName(batch.where(wanted)))
+        wh.publish_partitions(table, merged, shared)
+    wh.publish_partitions(table, folder, arrived - shared)
 
 
 def delete_insert(wh: Warehouse, table: str, batch: DataFrame, key: str) -> None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import decode_vendor, duration_minutes, month_start, surrogate_key, typed_columns
@@ -12,32 +14,34 @@ from farebox.plans.staging import stage_green, stage_yellow
 from farebox.schemas import CLEAN_COLUMNS, FACT_COLUMNS, MONEY_COLUMNS, STAGED_COLUMNS, TRIP_KEY
 
 
-def unify_trips(staged: list[DataFrame]) -> DataFrame:
+def unify_trips(staged: list[DataFrame], extra: Sequence[str] = ()) -> DataFrame:
     """Staged services stacked by column name."""
-    return union_by_name([s.select(*STAGED_COLUMNS) for s in staged])
+    return union_by_name([s.select(*STAGED_COLUMNS, *extra) for s in staged])
 
 
-def keyed_trips(staged: list[DataFrame]) -> DataFrame:
+def keyed_trips(staged: list[DataFrame], extra: Sequence[str] = ()) -> DataFrame:
     """One row per vendor, pickup time, pickup location and service (the earliest
     dropoff wins), keyed by ``trip_id``."""
-    unified = unify_trips(staged)
+    unified = unify_trips(staged, extra)
     deduped = dedup_keep_first(unified, TRIP_KEY, "dropoff_datetime")
     return deduped.withColumn("trip_id", surrogate_key(typed_columns(deduped, TRIP_KEY)))
 
 
-def clean_trips(green_raw: DataFrame, yellow_raw: DataFrame, payment_descriptions: DataFrame) -> DataFrame:
-    """22 columns of unified, deduplicated, keyed trips with payment descriptions."""
-    keyed = keyed_trips([stage_green(green_raw), stage_yellow(yellow_raw)])
-    return join_payment_default(keyed, payment_descriptions).select(*CLEAN_COLUMNS)
+def clean_trips(green_raw: DataFrame, yellow_raw: DataFrame, payment_descriptions: DataFrame,
+                extra: Sequence[str] = ()) -> DataFrame:
+    """22 columns of unified, deduplicated, keyed trips with payment descriptions, then the
+    ``extra`` fee columns of the raw row that was kept."""
+    keyed = keyed_trips([stage_green(green_raw, extra), stage_yellow(yellow_raw, extra)], extra)
+    return join_payment_default(keyed, payment_descriptions).select(*CLEAN_COLUMNS, *extra)
 
 
-def fact_trips(clean: DataFrame, zones: DataFrame) -> DataFrame:
+def fact_trips(clean: DataFrame, zones: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Every clean trip with pickup and dropoff borough and zone and its duration in
     minutes; no trip is dropped or repeated."""
     with_zones = join_both_zones(clean, zones)
     return with_zones.withColumn(
         "trip_duration_minutes", duration_minutes("pickup_datetime", "dropoff_datetime")
-    ).select(*FACT_COLUMNS)
+    ).select(*FACT_COLUMNS, *extra)
 
 
 def dim_vendors(fact: DataFrame) -> DataFrame:
@@ -119,3 +123,78 @@ def fhv_monthly_base_trips(staged_fhv: DataFrame) -> DataFrame:
             F.count_if(F.col("sr_flag") == 1).alias("shared_trips"),
         )
     )
+
+
+def _zone(c: str):
+    return F.coalesce(F.col(c), F.lit("Unknown Zone")).alias(c)
+
+
+def zone_pair_flows(fact: DataFrame) -> DataFrame:
+    """Trips per month from one zone to another, and their mean duration in minutes."""
+    return (
+        fact.select(month_start("pickup_datetime").alias("trip_month"), _zone("pickup_zone"), _zone("dropoff_zone"),
+                    "trip_duration_minutes")
+        .groupBy("trip_month", "pickup_zone", "dropoff_zone")
+        .agg(F.count(F.lit(1)).alias("total_trips"), _mean("trip_duration_minutes").alias("avg_duration_minutes"))
+    )
+
+
+def service_share_by_zone(fact: DataFrame, staged_fhv: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips of each service per pickup zone and month, and their share among all services.
+
+    Each source is counted before the counts are put together, so the share is taken over three
+    rows at most.
+    """
+    names = zones.select(F.col("locationid").cast("int").alias("_loc"), F.col("zone").alias("pickup_zone"))
+    hired = staged_fhv.join(names, F.col("pickup_location_id") == F.col("_loc"), "left").withColumn(
+        "service_type", F.lit("FHV"))
+    counted = [
+        rows.groupBy(_zone("pickup_zone"), month_start("pickup_datetime").alias("trip_month"), "service_type")
+        .agg(F.count(F.lit(1)).alias("total_trips"))
+        for rows in (fact, hired)
+    ]
+    together = F.sum("total_trips").over(Window.partitionBy("pickup_zone", "trip_month"))
+    return counted[0].unionByName(counted[1]).withColumn("zone_share", F.col("total_trips") / together)
+
+
+def quarterly_revenue_growth(fact: DataFrame) -> DataFrame:
+    """Revenue per service and quarter, and its growth over the same quarter a year before.
+
+    The range frame looks exactly four quarters back, so a missing quarter is never replaced by
+    another one.
+    """
+    exact = (
+        fact.groupBy("service_type", F.trunc("pickup_datetime", "quarter").alias("quarter_start"))
+        .agg(F.sum(F.coalesce(F.col("total_amount"), F.lit(0))).alias("exact"))
+        .withColumn("_quarter", F.year("quarter_start") * 4 + F.quarter("quarter_start"))
+    )
+    year_before = Window.partitionBy("service_type").orderBy("_quarter").rangeBetween(-4, -4)
+    before = exact.withColumn("before", F.first("exact").over(year_before))
+    return before.select(
+        "service_type", "quarter_start", F.col("exact").cast("double").alias("revenue"),
+        F.col("before").cast("double").alias("revenue_year_before"),
+        F.try_divide((F.col("exact") - F.col("before")).cast("double"), F.col("before").cast("double")).alias("growth"),
+    )
+
+
+def trip_load_audit(delivered: DataFrame, fact: DataFrame) -> DataFrame:
+    """What became of the delivered trips of each service and pickup month.
+
+    ``delivered`` holds the trip key and ``other_file``, whether the row came in another month's
+    file.  Copies are counted from the key alone, independently of the fact that they are
+    compared with.
+    """
+    month = month_start("pickup_datetime").alias("pickup_month")
+    vendor = F.col("vendor_id").isNotNull()
+    per_key = delivered.groupBy(*TRIP_KEY).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("other_file").alias("other"))
+    none = F.lit(0).cast("bigint")
+    raw = per_key.select(
+        "service_type", month, F.col("rows").alias("delivered_rows"),
+        F.when(~vendor, F.col("rows")).otherwise(none).alias("no_vendor_rows"),
+        F.when(vendor, F.col("rows") - 1).otherwise(none).alias("duplicate_rows"),
+        none.alias("fact_trips"), F.col("other").alias("other_file_rows"))
+    kept = fact.groupBy("service_type", month).agg(F.count(F.lit(1)).alias("fact_trips"))
+    counts = ["delivered_rows", "no_vendor_rows", "duplicate_rows", "fact_trips", "other_file_rows"]
+    return (raw.unionByName(kept, allowMissingColumns=True).groupBy("service_type", "pickup_month")
+            .agg(*[F.coalesce(F.sum(c), none).alias(c) for c in counts]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,17 @@ def _strict(c: str, type_name: str) -> Column:
     return F.col(c).cast(type_name)
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
+def _extra(raw: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Further fee columns as exact decimals; NULL where the service has no such column."""
+    return [(F.col(c) if c in (n.lower() for n in raw.columns) else F.lit(None)).cast(MONEY_TYPE).alias(c)
+            for c in columns]
+
+
+def stage_green(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Twenty typed columns of green trips with a vendor.  Rate code, trip type and
     payment type are cast leniently (bad values become NULL); money and distance are
-    exact decimals; ``ehail_fee`` is kept as given; service 'Green'."""
+    exact decimals; ``ehail_fee`` is kept as given; service 'Green'.  ``extra`` names fee
+    columns to carry along."""
     cols = {
         "vendor_id": _strict("VendorID", "int"),
         "rate_code_id": safe_int("RatecodeID"),
@@ -40,10 +49,11 @@ def stage_green(raw: DataFrame) -> DataFrame:
         "payment_type": safe_int("payment_type"),
         "service_type": F.lit("Green"),
     }
-    return filter_not_null(raw, "VendorID").select(*[cols[c].alias(c) for c in STAGED_COLUMNS])
+    return filter_not_null(raw, "VendorID").select(
+        *[cols[c].alias(c) for c in STAGED_COLUMNS], *_extra(raw, extra))
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
+def stage_yellow(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Twenty typed columns of yellow trips with a vendor, with strict casts only:
     a bad value fails the job.  Trip type 1, e-hail fee 0, service 'Yellow'.  Columns
     are matched by name, so the surcharge never lands in the e-hail fee."""
@@ -69,7 +79,8 @@ def stage_yellow(raw: DataFrame) -> DataFrame:
         "payment_type": _strict("payment_type", "int"),
         "service_type": F.lit("Yellow"),
     }
-    return filter_not_null(raw, "VendorID").select(*[cols[c].alias(c) for c in STAGED_COLUMNS])
+    return filter_not_null(raw, "VendorID").select(
+        *[cols[c].alias(c) for c in STAGED_COLUMNS], *_extra(raw, extra))
 
 
 def stage_fhv(raw: DataFrame) -> DataFrame:

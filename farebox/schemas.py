@@ -69,6 +69,8 @@ CLEAN_COLUMNS = STAGED_COLUMNS + ["trip_id", "payment_type_description"]
 FACT_COLUMNS = CLEAN_COLUMNS + [
     "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone", "trip_duration_minutes",
 ]
+# Fees that later files brought; the fact gains them when a batch carries them.
+LATER_FEES = ["congestion_surcharge", "airport_fee"]
 # Keys of the unified trip: one row per vendor, pickup time, pickup location and service.
 TRIP_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
 

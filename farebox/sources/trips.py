@@ -86,14 +86,17 @@ def of_file(df: DataFrame, service: str, month: str) -> DataFrame:
     return df.where(F.col("source_file") == F.lit(file_name(service, month)))
 
 
-def before_month(df: DataFrame, month: str) -> DataFrame:
-    """Rows of files whose month precedes ``month``."""
-    return df.where(file_month() < F.lit(f"{month_key(month)}-01").cast("date"))
+def before_month(df: DataFrame, service: str, month: str) -> DataFrame:
+    """Rows of a service's files whose month precedes ``month``.
+
+    File names sort by month, so they are compared as text, which the scan can push down.
+    """
+    return df.where(F.col("source_file") < file_name(service, month))
 
 
-def from_month(df: DataFrame, month: str) -> DataFrame:
-    """Rows of files of ``month`` and later."""
-    return df.where(file_month() >= F.lit(f"{month_key(month)}-01").cast("date"))
+def from_month(df: DataFrame, service: str, month: str) -> DataFrame:
+    """Rows of a service's files of ``month`` and later."""
+    return df.where(F.col("source_file") >= file_name(service, month))
 
 
 def require_files(df: DataFrame, service: str, months: Sequence[str]) -> None:
