@@ -80,7 +80,7 @@ def test_revenue_on_odd_tables_matches_fact_totals(spark, data_root):
 def test_database_row_probe(spark):
     from farebox.sources import jdbc
 
-    url = jdbc.embedded_url()
+    url = jdbc.embedded_url(spark)
     assert not jdbc.has_rows(spark, url, "probe_table", '"batch_id" = 1')
     jdbc.append(spark.createDataFrame([(1,)], "batch_id bigint"), url, "probe_table")
     assert jdbc.has_rows(spark, url, "probe_table", '"batch_id" = 1')
