@@ -94,6 +94,9 @@ INGESTED = _fields(
     "improvement_surcharge double, total_amount double, trip_type int, congestion_surcharge double, "
     "airport_fee double, taxi_type string, extracted_at timestamp_ntz"
 )
+# The same with the name of the file each row came in.
+INGESTED_FILES = T.StructType(
+    INGESTED.fields[:-1] + [T.StructField("source_file", T.StringType())] + INGESTED.fields[-1:])
 INTERVAL_KEY = ["pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "fare_amount"]
 INTERVAL_STAGED_COLUMNS = [
     "vendor_id", "pickup_datetime", "dropoff_datetime", "passenger_count", "trip_distance",

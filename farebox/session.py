@@ -82,3 +82,9 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def files_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path`` (one listing call)."""
+    fs, hpath = _fs_path(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
