@@ -25,16 +25,20 @@ LEAST_DOCUMENTS = 2
 ID_BITS = 16
 
 
-def _pairs_by_text(texts: list[str | None], tokens: WordTokens) -> tuple[list, list]:
-    """Distinct neighbouring pairs of each text, and how often each occurs in it."""
-    pairs, times = [], []
-    for text in texts:
-        ids = np.frombuffer(tokens.encode(text), "<u4").astype(np.int64)
-        before = np.concatenate(([END_OF_DOCUMENT], ids[:-1]))
-        found, counts = np.unique(before << ID_BITS | ids, return_counts=True)
-        pairs.append(found)
-        times.append(counts)
-    return pairs, times
+# Texts taken together have numbers of this many bits.
+TEXT_BITS = 16
+
+
+def _pairs(texts: list[str | None], tokens: WordTokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct neighbouring pairs of each text, ordered by pair: the pairs, the numbers of their
+    texts, and how often each occurs there."""
+    encoded = [tokens.encode(text) for text in texts]
+    ids = np.frombuffer(b"".join(encoded), "<u4").astype(np.int64)
+    # Every text ends with the end-of-document id, which therefore stands before the next one.
+    pairs = np.concatenate(([END_OF_DOCUMENT], ids[:-1])) << ID_BITS | ids
+    of = np.repeat(np.arange(len(encoded)), [len(data) // 4 for data in encoded])
+    found, times = np.unique(pairs << TEXT_BITS | of, return_counts=True)
+    return found >> TEXT_BITS, found & ((1 << TEXT_BITS) - 1), times
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -54,11 +58,10 @@ def exploded_pairs(documents: DataFrame, tokenizer_path: str, id_column: str = "
     def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(Tokenizer.from_file(tokenizer_path))
         for batch in _in_slices(batches, 256):
-            pairs, times = _pairs_by_text(batch.column("text").to_pylist(), tokens)
-            of = np.repeat(np.arange(len(pairs)), [len(found) for found in pairs])
+            pairs, of, times = _pairs(batch.column("text").to_pylist(), tokens)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(of)), pa.array(np.concatenate(pairs)),
-                 pa.array(np.concatenate(times).astype(np.int32))],
+                [batch.column("doc_id").take(pa.array(of)), pa.array(pairs),
+                 pa.array(times.astype(np.int32))],
                 names=["doc_id", "pair", "times"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -71,12 +74,11 @@ def pair_counts(documents: DataFrame, tokenizer_path: str, text_column: str = "t
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(Tokenizer.from_file(tokenizer_path))
         for batch in _in_slices(batches, 4096):
-            pairs, times = _pairs_by_text(batch.column(0).to_pylist(), tokens)
-            found, at, documents_with = np.unique(np.concatenate(pairs), return_inverse=True,
-                                                  return_counts=True)
-            seen = np.bincount(at, np.concatenate(times)).astype(np.int64)
+            pairs, _, times = _pairs(batch.column(0).to_pylist(), tokens)
+            first = np.flatnonzero(np.diff(pairs, prepend=-1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found), pa.array(seen), pa.array(documents_with)],
+                [pa.array(pairs[first]), pa.array(np.add.reduceat(times, first)),
+                 pa.array(np.diff(first, append=len(pairs)))],
                 names=["pair", "seen", "documents"])
 
     partial = documents.select(F.col(text_column)).mapInArrow(
