@@ -287,3 +287,15 @@ def test_sql_over_views_and_ordered_preview(spark):
     out = sql_over_views(spark, "SELECT x * 10 AS y FROM numbers_for_test", numbers_for_test=a)
     assert [r.y for r in transforms.preview(out, 2, ["y"]).collect()] == [10, 20]
     assert transforms.preview(out, 0).count() == 0 and transforms.preview(out, 0).columns == ["y"]
+
+
+def test_green_months_load_and_get_common_names(spark, small):
+    from farebox.jobs import interval, loads
+    from farebox.sources.trips import of_file, trips
+
+    month = of_file(trips(spark, small, "green"), "green", "2024-01")
+    loaded = loads.load_month_insert_only(spark, small, "green", ("2024-01", "2024-01"))
+    assert loaded.count() == month.count() > 0
+    named = interval.normalize_names(spark, small, "green").columns
+    assert {"pickup_datetime", "vendor_id", "pu_location_id", "ehail_fee"} <= set(named)
+    assert "airport_fee" not in named and "lpep_pickup_datetime" not in named
