@@ -127,8 +127,9 @@ class Warehouse:
         """Create the table or replace all its rows.
 
         The rows are written to a new folder; an unpartitioned table with an unchanged
-        schema then switches to it in one catalog update, so a failed write leaves the
-        previous version readable.
+        schema then switches to it in one catalog update.  Any other table is first made
+        complete under a name of its own, which then takes the old table's place.  A failed
+        write leaves the previous version readable.
         """
         folder = self._folder(table)
         writer = df.write.mode("errorifexists")
@@ -144,15 +145,17 @@ class Warehouse:
         if same_shape:
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_sql_text(folder)}")
         else:
-            self.drop(table)
+            fresh = self.name(f"{table}_{uuid.uuid4().hex[:8]}")
             parts = ""
             if partition_by:
                 parts = " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in partition_by) + ")"
             self.spark.sql(
-                f"CREATE TABLE {self.name(table)} USING parquet{parts} LOCATION {_sql_text(folder)}"
+                f"CREATE TABLE {fresh} USING parquet{parts} LOCATION {_sql_text(folder)}"
             )
             if partition_by:
-                self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+                self.spark.sql(f"ALTER TABLE {fresh} RECOVER PARTITIONS")
+            self.drop(table)
+            self.spark.sql(f"ALTER TABLE {fresh} RENAME TO {self.name(table)}")
         self.spark.catalog.refreshTable(self.name(table))
 
     def _partition_columns(self, table: str) -> list[str]:

@@ -52,12 +52,12 @@ def write_partitioned(df: DataFrame, path: str, date_of: str, date_col: str, clu
     ``cluster_by`` inside every file, so range queries prune folders and skip row
     groups.
 
-    Range partitioning on (date, cluster key) lets a very large date spread over
-    several tasks instead of landing in one.
+    Range partitioning on (date, cluster key, time) lets a very large date, and one
+    key's rows of it, spread over several tasks instead of landing in one.
     """
     rows = df.withColumn(date_col, F.to_date(date_of))
     (
-        rows.repartitionByRange(tasks, date_col, cluster_by)
+        rows.repartitionByRange(tasks, date_col, cluster_by, date_of)
         .sortWithinPartitions(date_col, cluster_by)
         .write.mode("errorifexists")
         .partitionBy(date_col)
