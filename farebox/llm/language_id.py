@@ -162,11 +162,15 @@ def train(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
                                F.char_length(text).alias("chars"))
               .where(F.col("label").isNotNull() & F.col("chars").between(1, TRAINING_CHARS)
                      & ~held_out(F.col("key")))
+              .select("key", "label").distinct()
               .withColumn("_nth", F.row_number().over(order))
               .where(F.col("_nth") <= TRAINING_TEXTS).select("key", "label"))
+    # A key that repeats gives one text, however often it does.
     sample = (documents.select(key.alias("key"), text.alias("text"), label.alias("label"))
-              .where(F.char_length("text") <= TRAINING_CHARS)
-              .join(picked, ["key", "label"], "left_semi").orderBy("key").collect())
+              .where(F.char_length("text").between(1, TRAINING_CHARS))
+              .join(picked, ["key", "label"], "left_semi")
+              .groupBy("key", "label").agg(F.min("text").alias("text"))
+              .orderBy("key", "label").collect())
     return fit([row["text"] for row in sample], [row["label"] for row in sample])
 
 
