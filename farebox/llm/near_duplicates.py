@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.components import components
@@ -156,21 +156,29 @@ def tile_links(members: DataFrame, percent: int) -> DataFrame:
 
     ``members`` has id, n, bits, members (the full set), cluster and component.  Documents
     outside a cluster's most frequent component meet all those of other components, in tiles of
-    about ``TILE`` documents each way, so no task needs a whole cluster.
+    about ``TILE`` documents each way, so no task needs a whole cluster.  A cluster is copied only
+    as often as those outside documents fill a tile.
     """
     parts = members.groupBy("cluster", "component").agg(F.count("*").alias("rows"))
     mixed_clusters = parts.groupBy("cluster").agg(
         F.max(F.struct("rows", "component"))["component"].alias("main"),
-        F.ceil(F.sum("rows") / TILE).alias("tiles"), F.count("*").alias("parts"),
-    ).where("parts > 1").drop("parts")
-    tiled = members.join(mixed_clusters, "cluster").withColumn(
-        "tile", F.pmod(F.xxhash64("id"), F.col("tiles")))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    outside = tiled.where("component <> main").withColumn("across", every)
+        F.ceil(F.sum("rows") / TILE).alias("tiles"),
+        F.ceil((F.sum("rows") - F.max("rows")) / TILE).alias("outside_tiles"),
+        F.count("*").alias("parts")).where("parts > 1").drop("parts")
+    mixed_members = members.join(mixed_clusters, "cluster")
+
+    def own(tiles: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(tiles))
+
+    def every(tiles: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(tiles) - 1))
+
+    outside = mixed_members.where("component <> main").select(
+        "*", own("outside_tiles").alias("tile"), every("tiles").alias("across"))
     # New aliases keep the two sides of the co-group apart.
-    everyone = tiled.select(
-        F.col("tile").alias("across"), every.alias("tile"),
-        *(F.col(c).alias(c) for c in tiled.columns if c != "tile"))
+    everyone = mixed_members.select(
+        *(F.col(c).alias(c) for c in mixed_members.columns),
+        every("outside_tiles").alias("tile"), own("tiles").alias("across"))
     floor = percent / 100 - SIFT_MARGIN
 
     def compare(left, right):
