@@ -128,8 +128,9 @@ class Warehouse:
 
         The rows are written to a new folder; an unpartitioned table with an unchanged
         schema then switches to it in one catalog update.  Any other table is first made
-        complete under a name of its own, which then takes the old table's place.  A failed
-        write leaves the previous version readable.
+        complete under a name of its own; the old table is then dropped and the new one
+        renamed, two catalog updates between which the table is absent.  A failed write
+        leaves the previous version readable.
         """
         folder = self._folder(table)
         writer = df.write.mode("errorifexists")
