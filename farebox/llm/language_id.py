@@ -28,6 +28,9 @@ ROWS_PER_PRODUCT = 512
 # chosen by a hash of their ids among those of at most so many characters.
 TRAINING_TEXTS = 400
 TRAINING_CHARS = 20_000
+# Each language's ids are first narrowed down in so many parts, so that the task which makes the
+# final choice gets at most TRAINING_TEXTS ids of each part, however large the corpus is.
+SAMPLE_PARTS = 64
 LANDMARKS = 256
 RIDGE = 0.1
 
@@ -156,15 +159,20 @@ def train(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
           label_column: str = "lang") -> LanguageModel:
     """Fit a model on a bounded sample of the labelled documents that are not held out."""
     key, text, label = (F.col(c) for c in (id_column, text_column, label_column))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
+
+    def first_of(rows: DataFrame, *groups: str) -> DataFrame:
+        order = Window.partitionBy(*groups).orderBy(F.xxhash64("key"), "key")
+        return rows.withColumn("_nth", F.row_number().over(order)).where(
+            F.col("_nth") <= TRAINING_TEXTS).drop("_nth")
+
     # Ids are picked first, so only the chosen texts are read to the driver.
-    picked = (documents.select(key.alias("key"), label.alias("label"),
-                               F.char_length(text).alias("chars"))
-              .where(F.col("label").isNotNull() & F.col("chars").between(1, TRAINING_CHARS)
-                     & ~held_out(F.col("key")))
-              .select("key", "label").distinct()
-              .withColumn("_nth", F.row_number().over(order))
-              .where(F.col("_nth") <= TRAINING_TEXTS).select("key", "label"))
+    known = (documents.select(key.alias("key"), label.alias("label"),
+                              F.char_length(text).alias("chars"))
+             .where(F.col("label").isNotNull() & F.col("chars").between(1, TRAINING_CHARS)
+                    & ~held_out(F.col("key")))
+             .select("key", "label").distinct()
+             .withColumn("_part", F.pmod(F.xxhash64("key"), F.lit(SAMPLE_PARTS))))
+    picked = first_of(first_of(known, "label", "_part"), "label").select("key", "label")
     # A key that repeats gives one text, however often it does.
     sample = (documents.select(key.alias("key"), text.alias("text"), label.alias("label"))
               .where(F.char_length("text").between(1, TRAINING_CHARS))
