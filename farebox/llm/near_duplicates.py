@@ -24,13 +24,12 @@ from farebox.llm.words import WordHashes, lower_words, mixed, shingle_set
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
 
-# 24 bands of 6 minima find a pair at 85 % similarity with a probability of 0.99999.
-BANDS, ROWS = 24, 6
-MINIMA = BANDS * ROWS
+MINIMA = 144
+# Part of the pairs right at the limit of similarity that may share no band.
+MISSED = 2e-5
 LOW_BITS = 2
-# An estimate from 144 two-bit minima has a standard deviation of 3.5 points at 85 %; pairs are
-# sifted out only beyond five of them.
-SIFT_MARGIN = 0.175
+# Pairs are sifted out only where their estimate is so many standard deviations below the limit.
+SIFT_DEVIATIONS = 5
 TILE = 256
 
 _RANDOM = np.random.default_rng(20_240_229)
@@ -47,10 +46,29 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def band_keys(least: np.ndarray) -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands, and of minima in each, that find pairs of ``percent`` % similarity.
+
+    Long bands propose fewer unlike pairs, so they are as long as ``MISSED`` allows: 24 bands of
+    6 at 85 %, 28 bands of 5 at 80 %.
+    """
+    for rows in range(MINIMA, 1, -1):
+        if (1 - (percent / 100) ** rows) ** (MINIMA // rows) <= MISSED:
+            return MINIMA // rows, rows
+    return MINIMA, 1
+
+
+def sift_floor(percent: int) -> float:
+    """The least estimate that a pair of ``percent`` % similarity can be expected to have."""
+    chance = 1 / 2 ** LOW_BITS
+    equal = percent / 100 * (1 - chance) + chance
+    return percent / 100 - SIFT_DEVIATIONS * (equal * (1 - equal) / MINIMA) ** 0.5 / (1 - chance)
+
+
+def band_keys(least: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One hash for each band of minima; equal keys come from the same band only."""
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in least.reshape(BANDS, ROWS).T.astype(np.uint64):
+    keys = np.arange(1, bands + 1, dtype=np.uint64)
+    for column in least[:bands * rows].reshape(bands, rows).T.astype(np.uint64):
         keys = mixed(keys * np.uint64(0x100000001B3) + column)
     return keys.view(np.int64)
 
@@ -79,9 +97,10 @@ def estimated_similarity(left: str, right: str) -> str:
     return f"(1 - ({differing}) / {MINIMA}D - {chance}D) / {1 - chance}D"
 
 
-def sketches(documents: DataFrame, id_column: str, text_column: str,
+def sketches(documents: DataFrame, id_column: str, text_column: str, percent: int,
              shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per document: size and fingerprint of its shingle set, band keys, packed bits."""
+    shape = banding(percent)
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +113,7 @@ def sketches(documents: DataFrame, id_column: str, text_column: str,
                 first.append(int(found.sum().view(np.int64)) if len(found) else 0)
                 second.append(int(mixed(found).sum().view(np.int64)) if len(found) else 0)
                 least = minima(found) if len(found) else None
-                bands.append(None if least is None else band_keys(least))
+                bands.append(None if least is None else band_keys(least, *shape))
                 bits.append(None if least is None else packed_bits(least))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -179,7 +198,7 @@ def tile_links(members: DataFrame, percent: int) -> DataFrame:
     everyone = mixed_members.select(
         *(F.col(c).alias(c) for c in mixed_members.columns),
         every("outside_tiles").alias("tile"), own("tiles").alias("across"))
-    floor = percent / 100 - SIFT_MARGIN
+    floor = sift_floor(percent)
 
     def compare(left, right):
         import pandas as pd
@@ -216,15 +235,14 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     and stand alone, as do rows without an id, which are kept.  Repeated rows of one id each get
     that id's result.
     """
-    sketch = written(sketches(documents, id_column, text_column, shingle_words), "sketches")
+    sketch = written(sketches(documents, id_column, text_column, percent, shingle_words), "sketches")
     identity = ["n", "set_a", "set_b"]
     classes = written(
         sketch.where("n > 0 AND id IS NOT NULL").groupBy(*identity).agg(
             F.min("id").alias("id"), F.first("bands").alias("bands"),
             F.first("bits").alias("bits")), "classes")
-    floor = percent / 100
     sizes_fit = f"100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
-    bits_fit = f"{estimated_similarity('x.bits', 'y.bits')} >= {floor - SIFT_MARGIN}D"
+    bits_fit = f"{estimated_similarity('x.bits', 'y.bits')} >= {sift_floor(percent)}D"
 
     places = classes.select("id", F.explode("bands").alias("bucket"))
     shared = written(places.groupBy("bucket").agg(
