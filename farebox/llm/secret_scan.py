@@ -20,9 +20,13 @@ ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_ke
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{32,}")
 
-# A sensitive word, then at most 24 characters, then the candidate.
+# Candidates lie in long runs of these characters.  A sensitive word must end before a candidate
+# in the same line, with a separator and at most 24 other characters between them.
+RUN = re.compile(rb"[a-z0-9+/_=-]{16,}")
+VALUE = re.compile(rb"(?<==)[a-z0-9+/_-]{16,}=*")
 SENSITIVE = re.compile(rb"(?:passw|pwd|secret|token|api_?key|credential|bearer|private|auth)"
-                       rb"[^\n]{0,24}?[^a-z0-9+/_=\-\n]([a-z0-9+/_=-]{16,})")
+                       rb"[^\n]{1,25}\Z")
+REACH = 10 + 25
 SENSITIVE_WORDS = (b"passw", b"pwd", b"secret", b"token", b"apikey", b"api_key", b"credential",
                    b"bearer", b"private", b"auth")
 DIGIT, LETTER = re.compile(rb"[0-9]"), re.compile(rb"[A-Za-z]")
@@ -55,6 +59,24 @@ def novelty(candidate: bytes, around: bytes) -> float:
     return (_compressed(candidate, dictionary) - _compressed(b"", dictionary)) / len(candidate)
 
 
+def candidates(lower: bytes) -> Iterator[list[tuple[int, int]]]:
+    """For each long run, the places in it that may hold a secret, by start and longest first.
+
+    A run can be a value as a whole, or a name, ``=`` and a value, or several of these.
+    """
+    for run in RUN.finditer(lower):
+        start, end = run.span()
+        places = {(start, end)}
+        equals = lower.find(b"=", start, end)
+        if equals >= 0:
+            if end - equals > 16:
+                places.add((equals + 1, end))
+            places.update(value.span() for value in VALUE.finditer(lower, start, end))
+        near = [(a, b) for a, b in places if SENSITIVE.search(lower, max(0, a - REACH), a)]
+        if near:
+            yield sorted(near, key=lambda place: (place[0], -place[1]))
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """All (kind, start, end) of one text in code points, by start and then in order of kinds.
 
@@ -74,14 +96,16 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(data)]
     if any(word in lower for word in SENSITIVE_WORDS):
         known = [span[1:] for span in found]
-        for match in SENSITIVE.finditer(lower):
-            start, end = match.span(1)
-            candidate = data[start:end]
-            if (DIGIT.search(candidate) and LETTER.search(candidate)
-                    and not any(a < end and start < b for a, b in known)
-                    and novelty(candidate, data[max(0, start - SURROUNDINGS):start]
-                                + data[end:end + SURROUNDINGS]) >= NOVEL_BYTES):
-                found.append(("novel", start, end))
+        for places in candidates(lower):
+            done = 0
+            for start, end in places:
+                candidate = data[start:end]
+                if (start >= done and DIGIT.search(candidate) and LETTER.search(candidate)
+                        and not any(a < end and start < b for a, b in known)
+                        and novelty(candidate, data[max(0, start - SURROUNDINGS):start]
+                                    + data[end:end + SURROUNDINGS]) >= NOVEL_BYTES):
+                    found.append(("novel", start, end))
+                    done = end
     if not data.isascii():
         places = sorted({place for _, *span in found for place in span})
         points, at, before = {}, 0, 0
