@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 MASKS = ("1101011", "1110010011")
 # Part of a passage's words that a document must hold, in order, to count as holding it.
 LEAST_SHARE = 0.7
+# A quote counts whatever its share of the passage: so many words in a row, of which the first, the
+# last and at least so many in all are equal.
+QUOTE_WORDS, QUOTE_EQUAL = 13, 11
 
 
 def plain_words(text: Column) -> Column:
@@ -38,12 +41,30 @@ def _seeds(rows: DataFrame, key: str) -> DataFrame:
     return places.select(key, "at", F.explode(seeds).alias("seed"))
 
 
+def _quoted(shift: Column) -> Column:
+    """Whether ``words``, moved by ``shift``, repeat a stretch of ``passage`` almost word for word."""
+
+    def step(state: Column, at: Column) -> Column:
+        # One bit for each of the last words, 1 where both texts have the same.
+        same = F.coalesce(F.when(at + shift >= 0, F.get("words", at + shift) == F.get("passage", at)),
+                          F.lit(False)).cast("int")
+        last = (state["last"] * 2 + same).bitwiseAND(F.lit((1 << QUOTE_WORDS) - 1))
+        ends = F.lit(1 << QUOTE_WORDS - 1 | 1)
+        quote = (last.bitwiseAND(ends) == ends) & (F.bit_count(last) >= QUOTE_EQUAL)
+        return F.struct(last.alias("last"), (state["found"] | quote).alias("found"))
+
+    start = F.struct(F.lit(0).alias("last"), F.lit(False).alias("found"))
+    return F.aggregate(F.sequence(F.lit(0), F.size("passage") - 1), start, step,
+                       lambda state: state["found"])
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                text_column: str = "text", item_column: str = "item_id",
                least_share: float = LEAST_SHARE) -> DataFrame:
     """Which documents hold which benchmark passages.
 
-    Returns doc_id, item_id and ``share``, the part of the passage's words found in place.
+    Returns doc_id, item_id and ``share``, the part of the passage's words found in place.  A
+    document holds a passage with ``least_share`` of its words, or with a long quote from it.
     Words inserted or lost within a passage only shift its alignment; all alignments of a pair
     count together.  Passages shorter than the shortest seed, null or empty texts and rows
     without an id match nothing.  Repeated rows are reported once.
@@ -64,8 +85,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
         F.sequence(F.lit(0), F.size("passage") - 1),
         lambda at: F.exists("shifts", lambda shift: F.when(
             at + shift >= 0, F.get("words", at + shift) == F.get("passage", at))))
-    return (compared.select("doc_id", "item_id", (F.size(found) / F.size("passage")).alias("share"))
-            .where(F.col("share") >= least_share)
+    share = F.size(found) / F.size("passage")
+    return (compared.where((share >= least_share) | F.exists("shifts", _quoted))
+            .select("doc_id", "item_id", share.alias("share"))
             .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")))
 
 
