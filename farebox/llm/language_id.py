@@ -25,9 +25,11 @@ BLOCK_LETTERS = 2000
 ROWS_PER_PRODUCT = 512
 
 # Bounds of the training sample: the model learns from at most this many texts of a language,
-# chosen by a hash of their ids among those of at most so many characters.
+# chosen by a hash of their ids, and from at most so many characters of each.  A longer text gives
+# that many pieces, one from each of its equal parts.
 TRAINING_TEXTS = 400
 TRAINING_CHARS = 20_000
+TRAINING_PIECES = 10
 # Each language's ids are first narrowed down in so many parts, so that the task which makes the
 # final choice gets at most TRAINING_TEXTS ids of each part, however large the corpus is.
 SAMPLE_PARTS = 64
@@ -155,6 +157,18 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def excerpt(text: Column, key: Column) -> Column:
+    """The text, or pieces of its letters at places hashed from ``key`` if it is long."""
+    plain = F.regexp_replace(text, r"[^\p{L}\p{M}]+", " ")
+    size = TRAINING_CHARS // TRAINING_PIECES
+    part = F.floor(F.char_length(plain) / TRAINING_PIECES).cast("int")
+    pieces = [F.substring(plain, part * number + 1 + F.pmod(
+        F.xxhash64(key, F.lit(number)), part - size + 1).cast("int"), F.lit(size))
+        for number in range(TRAINING_PIECES)]
+    return (F.when(F.char_length(text) <= TRAINING_CHARS, text)
+            .when(F.char_length(plain) <= TRAINING_CHARS, plain).otherwise(F.concat_ws(" ", *pieces)))
+
+
 def train(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           label_column: str = "lang") -> LanguageModel:
     """Fit a model on a bounded sample of the labelled documents that are not held out."""
@@ -168,15 +182,16 @@ def train(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
     # Ids are picked first, so only the chosen texts are read to the driver.
     known = (documents.select(key.alias("key"), label.alias("label"),
                               F.char_length(text).alias("chars"))
-             .where(F.col("label").isNotNull() & F.col("chars").between(1, TRAINING_CHARS)
+             .where(F.col("label").isNotNull() & (F.col("chars") > 0)
                     & ~held_out(F.col("key")))
              .select("key", "label").distinct()
              .withColumn("_part", F.pmod(F.xxhash64("key"), F.lit(SAMPLE_PARTS))))
     picked = first_of(first_of(known, "label", "_part"), "label").select("key", "label")
     # A key that repeats gives one text, however often it does.
     sample = (documents.select(key.alias("key"), text.alias("text"), label.alias("label"))
-              .where(F.char_length("text").between(1, TRAINING_CHARS))
+              .where(F.char_length("text") > 0)
               .join(picked, ["key", "label"], "left_semi")
+              .withColumn("text", excerpt(F.col("text"), F.col("key")))
               .groupBy("key", "label").agg(F.min("text").alias("text"))
               .orderBy("key", "label").collect())
     return fit([row["text"] for row in sample], [row["label"] for row in sample])
@@ -206,7 +221,8 @@ def keep_identified(documents: DataFrame, model: LanguageModel, wanted: set[str]
                     text_column: str = "text") -> DataFrame:
     """The documents, with all their columns, whose language is known and wanted.
 
-    Without ``wanted``, every learned language is kept and only undetermined texts go.
+    Without ``wanted``, every learned language is kept and only texts without a letter go, also
+    if the model has learned no language.
     """
 
     @F.pandas_udf("string")
@@ -214,5 +230,12 @@ def keep_identified(documents: DataFrame, model: LanguageModel, wanted: set[str]
         import pandas as pd
         return pd.Series(model.predict(texts.tolist())[0], dtype=object)
 
+    @F.pandas_udf("boolean")
+    def lettered(texts):
+        import pandas as pd
+        return pd.Series([bool(letters(text).any()) for text in texts], dtype=bool)
+
+    if not wanted and not model.languages:
+        return documents.where(lettered(F.col(text_column)))
     found = language(F.col(text_column))
     return documents.where(found.isin(sorted(wanted)) if wanted else found != UNDETERMINED)
