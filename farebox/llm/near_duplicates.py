@@ -300,8 +300,32 @@ def keep_first_copies(documents: DataFrame, id_column: str = "doc_id",
                       text_column: str = "text", percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The documents, with all their columns, without those that repeat another one closely.
 
-    Of each group the document with the smallest id stays.  Rows without an id stay.
+    Of each group exactly one row stays, the one with the smallest id; a row without an id stays
+    only if its whole group has none.  An id that stands for several texts is judged for each of
+    them.  Rows without words belong to no group and stay.
     """
-    copies = near_duplicates(documents, id_column, text_column, percent).where("NOT kept").select(
-        F.col("doc_id").alias("_copy")).distinct()
-    return documents.join(copies, documents[id_column] == copies["_copy"], "left_anti")
+    text_key = F.xxhash64(text_column)
+    groups = near_duplicates(
+        documents.select(text_key.alias("text_key"), F.col(text_column).alias("text")),
+        "text_key", "text", percent).where("n_shingles > 0").select(
+            F.col("doc_id").alias("text_key"), "component_id").distinct()
+    placed = written(documents.groupBy(F.col(id_column).alias("id"), text_key.alias("text_key"))
+                     .agg(F.count("*").alias("copies")).join(groups, "text_key"), "placed")
+    first = placed.groupBy("component_id").agg(F.min(F.struct(
+        F.col("id").isNull().alias("nameless"), F.col("id").alias("first_id"),
+        F.col("text_key").alias("first_key"))).alias("first")).select("first.*")
+    is_first = F.expr("text_key = first_key AND id <=> first_id")
+    spare = written(placed.join(first, is_first, "left_anti").select("id", "text_key"), "spare")
+    repeated = written(placed.where("copies > 1").join(first, is_first, "left_semi")
+                       .select("id", "text_key"), "repeated")
+
+    keyed = documents.withColumn("_text_key", text_key)
+
+    def within(rows: DataFrame) -> Column:
+        return (keyed["_text_key"] == rows["text_key"]) & keyed[id_column].eqNullSafe(rows["id"])
+
+    single = keyed.join(spare, within(spare), "left_anti").join(
+        repeated, within(repeated), "left_anti")
+    once = keyed.join(repeated, within(repeated), "left_semi").dropDuplicates(
+        [id_column, "_text_key"])
+    return single.union(once).drop("_text_key")

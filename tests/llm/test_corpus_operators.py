@@ -62,7 +62,7 @@ def test_near_duplicates_against_all_pairs(documents, texts, empty):
             assert row.kept == (row.doc_id == row.component_id)
     kept = near_duplicates.keep_first_copies(documents)
     assert kept.columns == documents.columns
-    assert {r.doc_id for r in kept.collect()} == {i for i in sets if group[i] == i} | {None}
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(i for i in sets if group[i] == i)
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 

@@ -23,3 +23,13 @@ def test_training_text_holds_no_copies_of_80_percent(spark):
     kept = corpus_pipeline.without_copies(spark, documents, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
     assert near_duplicates.keep_first_copies(documents).count() == 3
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, two, three, four = (numbered(at, at + 60) for at in (0, 100, 200, 300))
+    rows = [(1, one), (1, one), (None, one), (2, one), (2, two), (None, three), (None, three),
+            (None, three.upper()), (3, four), (4, four + " end")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = near_duplicates.keep_first_copies(documents).collect()
+    assert sorted((r.text.lower(), r.doc_id) for r in kept) == sorted(
+        [(one, 1), (two, 2), (three, None), (four, 3)])
