@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (backoff_scores, chat, decontamination, language_id, near_duplicates,
-                         packing, quality_rules, secret_scan, sharding, url_filter)
+                         packing, quality_rules, ranked_search, secret_scan, sharding, url_filter,
+                         warc)
+from farebox.session import new_run_dir
 
 SHARDS = 24
 
@@ -89,3 +91,16 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard of 24 and place in it, and its shard once there are 25."""
     return sharding.shard_documents(_table(spark, folder, "documents"), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that are lexically closest to each benchmark item."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"),
+                                        _table(spark, folder, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC files, and list the records that the files then hold."""
+    path = new_run_dir(spark, "archives")
+    warc.archive_pages(_table(spark, folder, "pages"), path)
+    return warc.archived_pages(warc.read_archives(spark, path))
