@@ -52,12 +52,15 @@ def archive_pages(pages: DataFrame, path: str, id_column: str = "page_id", url_c
     """
     html = F.coalesce(F.col(html_column), F.lit(""))
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), html.alias("html"),
-                        base32_sha1(html).alias("digest"),
-                        F.pmod(F.xxhash64(id_column), F.lit(PARTS)).alias("part"))
+                        base32_sha1(html).alias("digest"))
     # Copies are dealt over parts, so that a payload shared by very many pages isn't one task's.
-    originals = (rows.groupBy("digest", "part").agg(F.max("id").alias("original"))
+    parts = rows.select("id", "digest", F.pmod(F.xxhash64("id"), F.lit(PARTS)).alias("part"))
+    originals = (parts.groupBy("digest", "part").agg(F.max("id").alias("original"))
                  .withColumn("original", F.max("original").over(Window.partitionBy("digest"))))
-    whole = F.col("id").isNull() | (F.col("id") == F.col("original"))
+    # Once written, the list of copies has a known size, and a short one spares a shuffle of payloads.
+    copies = written(parts.join(originals, ["digest", "part"]).where("id < original")
+                     .select("id", "digest", "original").distinct(), "copies")
+    whole = F.col("original").isNull()
 
     def name(key: Column) -> Column:
         return F.concat(F.lit("<urn:page:"), key.cast("string"), F.lit(">"))
@@ -75,7 +78,7 @@ def archive_pages(pages: DataFrame, path: str, id_column: str = "page_id", url_c
         ("WARC-Profile", F.when(~whole, SAME_PAYLOAD)),
         ("Content-Type", F.lit("application/http;msgtype=response")),
     ], F.concat(http, F.when(whole, F.col("html")).otherwise("")))
-    (rows.join(originals, ["digest", "part"]).select(record.alias("record")).write
+    (rows.join(copies, ["id", "digest"], "left").select(record.alias("record")).write
      .option("lineSep", BLANK_LINE).option("compression", "gzip")
      .option("maxRecordsPerFile", records_in_file).text(path))
 
