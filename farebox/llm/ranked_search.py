@@ -29,7 +29,9 @@ ITEM_BRANCHES, DOCUMENT_BRANCHES = 8, 16
 # Items are searched for in blocks of about so many terms, which every task holds.
 TERMS_AT_ONCE = 200_000
 # Documents of a tree times terms of the block: the numbers that a task holds at once.
-CELLS = 4_000_000
+CELLS = 1_000_000
+# Documents whose term counts a task holds at once.
+COUNTED_AT_ONCE = 500
 # Parts of an item's candidates that are ranked apart first.
 RANKING_PARTS = 64
 
@@ -61,7 +63,8 @@ def count_terms(documents: DataFrame, known: dict[bytes, int], id_column: str =
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, COUNTED_AT_ONCE) for whole in batches
+                      for at in range(0, len(whole), COUNTED_AT_ONCE)):
             sizes, numbers, times = [], [], []
             for text in batch.column("text"):
                 words = terms(text.as_py())
@@ -72,10 +75,10 @@ def count_terms(documents: DataFrame, known: dict[bytes, int], id_column: str =
                 times.append(list(counts.values()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(numbers, pa.list_(pa.int32())),
-                 pa.array(times, pa.list_(pa.int64()))], names=["doc_id", "n", "terms", "times"])
+                 pa.array(times, pa.list_(pa.int32()))], names=["doc_id", "n", "terms", "times"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(counted, f"doc_id {kind}, n long, terms array<int>, times array<long>").where("n > 0")
+    return rows.mapInArrow(counted, f"doc_id {kind}, n long, terms array<int>, times array<int>").where("n > 0")
 
 
 class ItemTree:
@@ -108,36 +111,42 @@ class Best:
             self.weakest[item] = -self.found[item][-1][0]
 
 
-def search(tree: ItemTree, values: np.ndarray, ids: pa.Array, best: Best) -> None:
-    """Find the best of some documents for all items; ``values`` has a row for each term."""
-    # Documents with the same most common term, which tells their language, become neighbours.
-    order = np.argsort((values > 0).argmax(axis=0), kind="stable")
-    levels = [values[:, order]]
-    while levels[-1].shape[1] > 1:
-        starts = np.arange(0, levels[-1].shape[1], DOCUMENT_BRANCHES)
-        levels.append(np.maximum.reduceat(levels[-1], starts, axis=1))
-    places = np.empty(len(ids), np.int64)
-    places[pc.sort_indices(ids).to_numpy()] = np.arange(len(ids))
+class DocumentTree:
+    """Documents whose nodes hold, for every term, the most that any document below scores."""
+
+    def __init__(self, values: np.ndarray, ids: pa.Array):
+        """``values`` has a row for each term and a column for each document."""
+        # Documents with the same most common term, which tells their language, become neighbours.
+        self.order = np.argsort((values > 0).argmax(axis=0), kind="stable")
+        self.levels = [values[:, self.order]]
+        while self.levels[-1].shape[1] > 1:
+            starts = np.arange(0, self.levels[-1].shape[1], DOCUMENT_BRANCHES)
+            self.levels.append(np.maximum.reduceat(self.levels[-1], starts, axis=1))
+        self.ids = ids
+        self.places = np.empty(len(ids), np.int64)
+        self.places[pc.sort_indices(ids).to_numpy()] = np.arange(len(ids))
 
-    def visit(item_node: tuple, level: int, nodes: np.ndarray) -> None:
+    def search(self, item_node: tuple, best: Best) -> None:
+        """Find the best of these documents for all items below a node."""
+        self._visit(item_node, len(self.levels) - 1, np.array([0]), best)
+
+    def _visit(self, item_node: tuple, level: int, nodes: np.ndarray, best: Best) -> None:
         members, own, children = item_node
-        bounds = levels[level][np.ix_(own, nodes)].sum(axis=0)
+        bounds = self.levels[level][np.ix_(own, nodes)].sum(axis=0)
         near = (bounds > 0) & (bounds >= best.weakest[members].min())
         nodes, bounds = nodes[near], bounds[near]
         if not len(nodes):
             return
         if not children and not level:  # one item and single documents: the bounds are scores
-            rows = order[nodes]
-            first = np.lexsort((places[rows], -bounds))[:best.most]
-            best.add(int(members[0]), bounds[first], ids.take(pa.array(rows[first])).to_pylist())
+            rows = self.order[nodes]
+            first = np.lexsort((self.places[rows], -bounds))[:best.most]
+            best.add(int(members[0]), bounds[first], self.ids.take(pa.array(rows[first])).to_pylist())
             return
         if level:
             nodes = (nodes[:, None] * DOCUMENT_BRANCHES + np.arange(DOCUMENT_BRANCHES)).ravel()
-            nodes = nodes[nodes < levels[level - 1].shape[1]]
+            nodes = nodes[nodes < self.levels[level - 1].shape[1]]
         for child in children or [item_node]:
-            visit(child, max(level - 1, 0), nodes)
-
-    visit(tree.root, len(levels) - 1, np.array([0]))
+            self._visit(child, max(level - 1, 0), nodes, best)
 
 
 def _search_block(documents: DataFrame, block: DataFrame, most: int, id_column: str,
@@ -172,11 +181,11 @@ def _search_block(documents: DataFrame, block: DataFrame, most: int, id_column:
                 lists = batch.column("terms")
                 row = np.repeat(np.arange(len(batch)), pc.list_value_length(lists).to_numpy())
                 term = renumbered[lists.flatten().to_numpy()]
-                times = batch.column("times").flatten().to_numpy()
+                times = batch.column("times").flatten().to_numpy().astype(np.int64)
                 long = 10 + 90 * batch.column("n").to_numpy() * texts // total
                 values = np.zeros((len(weights), len(batch)), np.int64)
                 values[term, row] = weights[term] * (1_000_000_000 * times // (1000 * times + 8 * long[row]))
-                search(tree, values, batch.column("doc_id"), best)
+                DocumentTree(values, batch.column("doc_id")).search(tree.root, best)
         hits = [(item, hit[2], -hit[0]) for item, own in enumerate(best.found) for hit in own]
         if hits:
             items, docs, scores = zip(*hits)
