@@ -10,10 +10,11 @@ from farebox.jobs import models as models_sql
 from farebox.operators.tables import Warehouse
 from farebox.operators.transforms import after_high_water_mark as keep_newer
 from farebox.operators.transforms import anti_join_new_rows
-from farebox.plans import history, loads, models
+from farebox.plans import history, loads, models, totals
 from farebox.schemas import FACT_COLUMNS, LATER_FEES
 from farebox.session import configure
-from farebox.sources.trips import before_month, from_month, month_range, of_file, of_files, read_table, trips
+from farebox.sources.trips import (before_month, file_month, from_month, month_range, of_file, of_files, read_table,
+                                   trips)
 
 DEFAULT_BUCKETS = 8
 
@@ -112,6 +113,33 @@ def widen_trip_fact(spark: SparkSession, root: str, month: str = "2025-01") -> D
     return wh.table("fact_trips").select(*FACT_COLUMNS, *LATER_FEES)
 
 
+def maintained_zone_revenue(spark: SparkSession, root: str,
+                            months=("2024-01", "2024-02", "2024-03")) -> DataFrame:
+    """Build the fact and its monthly revenue from the files before ``months``, then merge one
+    month's files after another, correcting the revenue only by what each merge changed."""
+    configure(spark)
+    wh = Warehouse.for_run(spark, "revenue")
+    zones = read_table(spark, root, "taxi_zones")
+    batches = [_clean(spark, root, before_month, months[0])] + [_clean(spark, root, of_file, m) for m in months]
+    for batch in batches:
+        totals.merge_into_revenue(wh, "fact_trips", "zone_totals", models.fact_trips(batch, zones))
+    return totals.zone_revenue(wh.table("zone_totals"))
+
+
+def revenue_restatements(spark: SparkSession, root: str, first_run_before: str = "2025-01") -> DataFrame:
+    """How each monthly file changed the revenue already reported for every month.  A first run
+    merges the files before ``first_run_before``; a second one finds and merges the rest."""
+    configure(spark)
+    wh = Warehouse.for_run(spark, "restatements")
+    payments = read_table(spark, root, "payment_descriptions")
+    for pick in (before_month, lambda rows, service, month: rows):
+        green, yellow = (pick(trips(spark, root, service), service, first_run_before)
+                         .withColumn("file_month", file_month()) for service in ("green", "yellow"))
+        batch = models.clean_trips(green, yellow, payments, extra=["file_month"], apart=["file_month"])
+        totals.merge_files(wh, "trips", "revenue_log", batch)
+    return totals.restatements(wh.table("revenue_log"))
+
+
 def delete_insert(spark: SparkSession, root: str) -> DataFrame:
     """Replace the 2024-03 file's rows and add the 2024-07 file's rows, by file name."""
     configure(spark)
@@ -302,3 +330,41 @@ WITH t AS ({_fact_sql_where(f"{_file_month()} < DATE '2025-01-01'")}),
 SELECT * FROM s
 UNION ALL BY NAME
 SELECT * FROM t WHERE trip_id NOT IN (SELECT trip_id FROM s)"""
+
+
+def _merged_sql(months: list[str]) -> str:
+    """The fact after merging the files of each month into that of all earlier files."""
+    batches = [f"{_file_month()} < DATE '{months[0]}-01'"] + [f"{_file_month()} = DATE '{m}-01'" for m in months]
+    union = " UNION ALL ".join(f"SELECT *, {n} AS batch FROM ({_fact_sql_where(where)})"
+                               for n, where in enumerate(batches))
+    return (f"SELECT * FROM ({union}) QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY batch DESC) = 1")
+
+
+MAINTAINED_ZONE_REVENUE_SQL = models_sql.MONTHLY_ZONE_REVENUE_SQL.replace(
+    models_sql.FACT_TRIPS_SQL, _merged_sql(["2024-01", "2024-02", "2024-03"]))
+
+
+def _clean_by_file_sql() -> str:
+    """Clean trips of each file alone, with the file's month."""
+    sql = models_sql.CLEAN_TRIPS_SQL
+    for service in ("Green", "Yellow"):
+        sql = sql.replace(f"'{service}' AS service_type",
+                          f"'{service}' AS service_type, CAST({_file_month()} AS DATE) AS file_month")
+    sql = sql.replace("pickup_location_id, service_type\n    ORDER BY",
+                      "pickup_location_id, service_type, file_month\n    ORDER BY")
+    return sql.replace("SELECT t.vendor_id,", "SELECT t.file_month, t.vendor_id,")
+
+
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH versions AS (
+  SELECT *, lag(coalesce(total_amount, 0)) OVER (PARTITION BY trip_id ORDER BY file_month) AS replaced
+  FROM ({_clean_by_file_sql()})
+), entries AS (
+  SELECT service_type, file_month, CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
+         count(*) FILTER (WHERE replaced IS NULL) AS new_trips, count(replaced) AS replaced_trips,
+         sum(coalesce(total_amount, 0) - coalesce(replaced, 0)) AS change
+  FROM versions GROUP BY 1, 2, 3
+)
+SELECT service_type, file_month, revenue_month, new_trips, replaced_trips, CAST(change AS DOUBLE) AS revenue_change,
+       CAST(sum(change) OVER (PARTITION BY service_type, revenue_month ORDER BY file_month) AS DOUBLE) AS revenue_after
+FROM entries"""

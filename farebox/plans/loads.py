@@ -70,33 +70,44 @@ def load_month(wh: Warehouse, table: str, raw: DataFrame, service: str, month: s
 
 
 def merge_upsert(wh: Warehouse, table: str, source: DataFrame, key: str = "trip_id",
-                 partition_by: str = "pickup_month", partition_expr=None) -> None:
+                 partition_by: str = "pickup_month", partition_expr=None, changes: bool = False) -> DataFrame | None:
     """Replace target rows whose key the source has and insert the rest.
 
     The table is partitioned by a value the key determines (the pickup month; the key includes
     the pickup time).  The source is written once, as partitions.  Those that the table lacks
     are published as they are; the others are merged with the table's rows first.  Columns that
     the source brings are added to the table, where older rows read NULL.  A source holding a
-    key twice fails before anything is published.
+    key twice fails and leaves the table, its columns included, as it was.
+
+    With ``changes``, returns the rows that came (``change`` 1) and those that they replaced (-1).
     """
     expr = partition_expr if partition_expr is not None else month_start("pickup_datetime")
     rows = source.withColumn(partition_by, expr)
     wh.create(table, rows.schema, partition_by=[partition_by])
-    wh.add_columns(table, rows)
-    folder = wh.write_partitions(table, rows)
+    have = wh.table(table).schema
+    new = [field for field in rows.schema.fields if field.name not in have.names]
+    folder = wh.write_partitions(table, rows, [field.name for field in new])
     arrived = wh.partitions_in(table, folder)
-    if not arrived:
-        return
-    batch = wh.spark.read.schema(wh.table(table).schema).parquet(folder)
+    batch = wh.spark.read.schema(T.StructType([*have.fields, *new])).parquet(folder)
     if not batch.groupBy(key).count().where("count > 1").isEmpty():
         raise ValueError(f"merge source repeats {key}")
+    wh.add_columns(table, rows)
+    signed = batch.withColumn("change", F.lit(1))
     shared = arrived & wh.partitions(table)
     if shared:
         wanted = wh.in_partitions(table, shared)
-        kept = wh.table(table).where(wanted).join(batch.where(wanted).select(key), on=key, how="left_anti")
+        current, keys = wh.table(table).where(wanted), batch.where(wanted).select(key)
+        if changes:
+            # Written before the table moves on; afterwards the replaced rows are gone from it.
+            replaced = wh.write_partitions(table, current.join(keys, on=key, how="left_semi"))
+            signed = signed.unionByName(wh.spark.read.schema(wh.table(table).schema).parquet(replaced)
+                                        .withColumn("change", F.lit(-1)))
+        kept = current.join(keys, on=key, how="left_anti")
         merged = wh.write_partitions(table, kept.unionByName(batch.where(wanted)))
         wh.publish_partitions(table, merged, shared)
-    wh.publish_partitions(table, folder, arrived - shared)
+    if arrived - shared:
+        wh.publish_partitions(table, folder, arrived - shared)
+    return signed if changes else None
 
 
 def delete_insert(wh: Warehouse, table: str, batch: DataFrame, key: str) -> None:

@@ -13,25 +13,39 @@ from farebox.operators.transforms import dedup_keep_first, union_by_name
 from farebox.plans.staging import stage_green, stage_yellow
 from farebox.schemas import CLEAN_COLUMNS, FACT_COLUMNS, MONEY_COLUMNS, STAGED_COLUMNS, TRIP_KEY
 
+# Names of the monthly sums.
+REVENUE_NAMES = {
+    "fare_amount": "revenue_monthly_fare",
+    "extra": "revenue_monthly_extra",
+    "mta_tax": "revenue_monthly_mta_tax",
+    "tip_amount": "revenue_monthly_tip_amount",
+    "tolls_amount": "revenue_monthly_tolls_amount",
+    "ehail_fee": "revenue_monthly_ehail_fee",
+    "improvement_surcharge": "revenue_monthly_improvement_surcharge",
+    "total_amount": "revenue_monthly_total_amount",
+}
+
 
 def unify_trips(staged: list[DataFrame], extra: Sequence[str] = ()) -> DataFrame:
     """Staged services stacked by column name."""
     return union_by_name([s.select(*STAGED_COLUMNS, *extra) for s in staged])
 
 
-def keyed_trips(staged: list[DataFrame], extra: Sequence[str] = ()) -> DataFrame:
+def keyed_trips(staged: list[DataFrame], extra: Sequence[str] = (), apart: Sequence[str] = ()) -> DataFrame:
     """One row per vendor, pickup time, pickup location and service (the earliest
-    dropoff wins), keyed by ``trip_id``."""
+    dropoff wins), keyed by ``trip_id``.  Rows that differ in the ``apart`` columns, some of
+    the extra ones, are kept side by side."""
     unified = unify_trips(staged, extra)
-    deduped = dedup_keep_first(unified, TRIP_KEY, "dropoff_datetime")
+    deduped = dedup_keep_first(unified, [*TRIP_KEY, *apart], "dropoff_datetime")
     return deduped.withColumn("trip_id", surrogate_key(typed_columns(deduped, TRIP_KEY)))
 
 
 def clean_trips(green_raw: DataFrame, yellow_raw: DataFrame, payment_descriptions: DataFrame,
-                extra: Sequence[str] = ()) -> DataFrame:
+                extra: Sequence[str] = (), apart: Sequence[str] = ()) -> DataFrame:
     """22 columns of unified, deduplicated, keyed trips with payment descriptions, then the
-    ``extra`` fee columns of the raw row that was kept."""
-    keyed = keyed_trips([stage_green(green_raw, extra), stage_yellow(yellow_raw, extra)], extra)
+    ``extra`` columns of the raw row that was kept.  Trips are deduplicated within equal values
+    of the ``apart`` columns."""
+    keyed = keyed_trips([stage_green(green_raw, extra), stage_yellow(yellow_raw, extra)], extra, apart)
     return join_payment_default(keyed, payment_descriptions).select(*CLEAN_COLUMNS, *extra)
 
 
@@ -74,18 +88,8 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
         "passenger_count",
         "trip_distance",
     ).groupBy("pickup_zone", "revenue_month", "service_type")
-    names = {
-        "fare_amount": "revenue_monthly_fare",
-        "extra": "revenue_monthly_extra",
-        "mta_tax": "revenue_monthly_mta_tax",
-        "tip_amount": "revenue_monthly_tip_amount",
-        "tolls_amount": "revenue_monthly_tolls_amount",
-        "ehail_fee": "revenue_monthly_ehail_fee",
-        "improvement_surcharge": "revenue_monthly_improvement_surcharge",
-        "total_amount": "revenue_monthly_total_amount",
-    }
     return grouped.agg(
-        *[_exact_sum(c).alias(names[c]) for c in MONEY_COLUMNS],
+        *[_exact_sum(c).alias(REVENUE_NAMES[c]) for c in MONEY_COLUMNS],
         F.count("trip_id").alias("total_monthly_trips"),
         _mean("passenger_count").alias("avg_monthly_passenger_count"),
         _mean("trip_distance").alias("avg_monthly_trip_distance"),

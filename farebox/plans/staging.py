@@ -17,8 +17,10 @@ def _strict(c: str, type_name: str) -> Column:
 
 
 def _extra(raw: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """Further fee columns as exact decimals; NULL where the service has no such column."""
-    return [(F.col(c) if c in (n.lower() for n in raw.columns) else F.lit(None)).cast(MONEY_TYPE).alias(c)
+    """Further columns: dates as they are, fees as exact decimals.  They are NULL where the
+    service has no such column."""
+    kinds = {name.lower(): kind for name, kind in raw.dtypes}
+    return [(F.col(c) if c in kinds else F.lit(None)).cast("date" if kinds.get(c) == "date" else MONEY_TYPE).alias(c)
             for c in columns]
 
 
