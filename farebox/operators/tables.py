@@ -114,6 +114,32 @@ class Warehouse:
         """Append to a table bucketed on ``key``: one file per bucket per load."""
         self.append(table, df.repartition(buckets, key))
 
+    def described(self, table: str, name: str) -> str | None:
+        """An entry of the table's description, such as its location or number of buckets."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
+        return next((row[1] for row in rows if row[0] == name), None)
+
+    def split_buckets(self, table: str, key: str, most_bytes: int) -> int:
+        """Double the buckets of a table until each holds ``most_bytes`` or less on average.
+
+        A bucket's rows go to the bucket of the same number or to its new twin.  The table is
+        written anew, one file a bucket, which also gathers the small files of many loads.  It
+        doubles before it is written again, so over time each row is rewritten about once.
+        Returns the number of buckets.
+        """
+        buckets = before = int(self.described(table, "Num Buckets"))
+        size = fs.stored_bytes(self.spark, self.described(table, "Location"))
+        while size > buckets * most_bytes:
+            buckets *= 2
+        if buckets > before:
+            grown = f"{table}_{uuid.uuid4().hex[:8]}"
+            self.create(grown, self.table(table).schema, bucket_by=key, buckets=buckets)
+            self.append_bucketed(grown, self.table(table), key, buckets)
+            self.drop(table)
+            self.spark.sql(f"ALTER TABLE {self.name(grown)} RENAME TO {self.name(table)}")
+            self.spark.catalog.refreshTable(self.name(table))
+        return buckets
+
     def add_columns(self, table: str, df: DataFrame) -> list[str]:
         """Add to the table schema the columns ``df`` brings; old rows read NULL."""
         have = set(self.columns(table))

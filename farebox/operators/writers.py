@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import session as fs
+from farebox.schemas import TRIP_FILES
+from farebox.sources.monthly import read_csv_folder
 from farebox.sources.trips import file_name, month_range, trips
 
 
@@ -47,6 +49,23 @@ def convert_months(
             )
 
 
+def convert_csv_folder(spark: SparkSession, folder: str, out: str, files_per_month: int = 4) -> None:
+    """Write a folder of monthly trip CSV files as one Parquet dataset by service, year and month.
+
+    All files are converted in one job.  The lines of a file are dealt in turn to the
+    ``files_per_month`` files of its month, each written by a task of its own.  Fails before writing
+    anything when ``out`` exists.
+    """
+    if fs.path_exists(spark, out):
+        raise FileExistsError(out)
+    rows = read_csv_folder(spark, folder, TRIP_FILES)
+    tasks = max(files_per_month, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    months = F.col("year") * 12 + F.col("month")
+    task = F.pmod(months * files_per_month + F.col("line") % files_per_month, F.lit(tasks)).cast("int")
+    (rows.repartitionById(tasks, task).drop("line").write.mode("errorifexists")
+     .partitionBy("service", "year", "month").parquet(out))
+
+
 def write_partitioned(df: DataFrame, path: str, date_of: str, date_col: str, cluster_by: str, tasks: int) -> None:
     """Write a dataset partitioned by the date of ``date_of`` with rows ordered by
     ``cluster_by`` inside every file, so range queries prune folders and skip row

@@ -22,6 +22,8 @@ RAW_COLUMNS = {"yellow": YELLOW_CSV.names, "green": GREEN_CSV.names}
 # Columns stored as text in the merge target.
 TEXT_COLUMNS = ("VendorID", "RatecodeID", "PULocationID", "DOLocationID")
 ID_KEY = "unique_row_id"
+# Stored size of a bucket beyond which an insert-only table gets twice as many.
+BUCKET_BYTES = 256 * 1024 * 1024
 
 
 def fingerprint_columns(service: str) -> list[str]:
@@ -47,26 +49,20 @@ def merge_layout(raw: DataFrame, service: str) -> DataFrame:
     return fp.select(*cols)
 
 
-def table_buckets(wh: Warehouse, table: str) -> int:
-    rows = wh.spark.sql(f"DESCRIBE TABLE EXTENDED {wh.name(table)}").collect()
-    for r in rows:
-        if r[0] == "Num Buckets":
-            return int(r[1])
-    return 0
-
-
-def load_month(wh: Warehouse, table: str, raw: DataFrame, service: str, month: str, buckets: int) -> None:
+def load_month(wh: Warehouse, table: str, raw: DataFrame, service: str, month: str, buckets: int,
+               bucket_bytes: int = BUCKET_BYTES) -> None:
     """Insert the month's rows whose fingerprint the table lacks.
 
     The target is bucketed on the fingerprint, so the anti-join reads it without a
     shuffle and only the month's rows move.  Rows that share a new fingerprint all
-    go in; loading the same month again adds nothing.
+    go in; loading the same month again adds nothing.  The table begins with ``buckets``
+    buckets and gets more as it grows, so that a task always reads about as much of it.
     """
     staged = merge_layout(of_file(raw, service, month), service)
     wh.create(table, staged.schema, bucket_by=ID_KEY, buckets=buckets)
-    n = table_buckets(wh, table) or buckets
+    now = wh.split_buckets(table, ID_KEY, bucket_bytes)
     new_rows = anti_join_new_rows(staged, wh.table(table), ID_KEY)
-    wh.append_bucketed(table, new_rows, ID_KEY, n)
+    wh.append_bucketed(table, new_rows, ID_KEY, now)
 
 
 def merge_upsert(wh: Warehouse, table: str, source: DataFrame, key: str = "trip_id",

@@ -44,6 +44,16 @@ GREEN_CSV = _fields(
     "total_amount double, payment_type int, trip_type int, congestion_surcharge double"
 )
 
+# Yellow and green monthly files together; each service lacks some of the columns.
+TRIP_FILES = _fields(
+    "VendorID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+    "lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, passenger_count int, "
+    "trip_distance double, RatecodeID int, store_and_fwd_flag string, PULocationID int, "
+    "DOLocationID int, payment_type int, fare_amount double, extra double, mta_tax double, "
+    "tip_amount double, tolls_amount double, ehail_fee double, improvement_surcharge double, "
+    "total_amount double, trip_type int, congestion_surcharge double, Airport_fee double"
+)
+
 FHV_RAW = _fields(
     "dispatching_base_num string, pickup_datetime timestamp_ntz, dropOff_datetime timestamp_ntz, "
     "PUlocationID int, DOlocationID int, SR_Flag int, Affiliated_base_number string"
