@@ -1,11 +1,10 @@
 """Paged JSON resources: REST endpoints that return a JSON array per page and an
 empty array after the last page, with no total given.
 
-``PagedJsonSource`` reads an HTTP endpoint on the executors, one page range per
-partition, after the driver has found the first empty page by doubling and
-bisection.  ``records_of_pages`` turns landed page bodies (one row per page) into
-one row per record, and ``land_records`` gives them inferred types and snake_case
-names.
+``fetch_pages`` downloads a resource on the executors, in ranges of pages that double in
+length until one holds an empty page; ``PagedJsonSource`` is the data source behind it.
+``records_of_pages`` turns landed page bodies (one row per page) into one row per record, and
+``land_records`` gives them inferred types and snake_case names.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import urllib.request
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
+from farebox.session import path_exists, subfolders
+
 
 def snake_case(name: str) -> str:
     """``PULocationID`` -> ``pu_location_id``, ``Payment_Type`` -> ``payment_type``."""
@@ -28,15 +30,6 @@ def snake_case(name: str) -> str:
     return re.sub(r"_+", "_", s).lower()
 
 
-def first_empty_page(fetch: Callable[[int], list], first: int = 1) -> int:
-    """Number of the first page that returns no records; later pages do not count, even if
-    they hold some, so every page up to it is asked for in turn."""
-    page = first
-    while fetch(page):
-        page += 1
-    return page
-
-
 def http_fetcher(endpoint: str, page_param: str = "page", timeout: float = 60.0) -> Callable[[int], list]:
     """Fetch one page as a list of records.  ``endpoint`` is either a URL that gets
     ``?page=N`` appended, or a template with ``{page}`` (any scheme urllib reads,
@@ -77,15 +70,19 @@ class _PagedReader(DataSourceReader):
     def read(self, partition):
         fetch = http_fetcher(self.options["endpoint"], self.options.get("page_param", "page"))
         for page in range(partition.start, partition.stop):
-            for record in fetch(page):
+            records = fetch(page)
+            for record in records:
                 yield (page, json.dumps(record))
+            if not records:
+                # Later pages do not count, so this task asks for none of them.
+                yield (page, None)
+                return
 
 
 class PagedJsonSource(DataSource):
-    """``spark.read.format("paged_json").option("endpoint", url)`` with ``first``,
-    ``page_param``, ``pages_per_partition`` and ``stop`` (the first empty page, found
-    with :func:`first_empty_page` when absent).  Rows are ``(page, record)`` with
-    the record's JSON text."""
+    """``spark.read.format("paged_json").option("endpoint", url)`` with ``first``, ``stop`` (the
+    page after the last one), ``page_param`` and ``pages_per_partition``.  Rows are
+    ``(page, record)`` with the record's JSON text; an empty page gives one row without a record."""
 
     @classmethod
     def name(cls):
@@ -95,11 +92,49 @@ class PagedJsonSource(DataSource):
         return "page int, record string"
 
     def reader(self, schema: StructType):
-        options = dict(self.options)
-        if "stop" not in options:
-            fetch = http_fetcher(options["endpoint"], options.get("page_param", "page"))
-            options["stop"] = str(first_empty_page(fetch, int(options.get("first", 1))))
-        return _PagedReader(options)
+        return _PagedReader(dict(self.options))
+
+
+def fetch_pages(spark: SparkSession, endpoint: str, path: str, first: int = 1, first_range: int = 16,
+                longest_range: int = 100_000, page_param: str = "page") -> DataFrame:
+    """Download a paged resource into the folder ``path`` and return its records: (page, record).
+
+    Executors fetch ranges of pages, each twice as long as the one before; the driver sees no page,
+    only the number of the first empty one.  Each range is kept once it is complete.  A later call
+    with the same folder goes on where the last one ended, whether that was interrupted or the
+    resource has grown since: from the first page that was empty or is still missing.
+    """
+    register(spark)
+    tasks = spark.sparkContext.defaultParallelism
+    at, size, ended = first, first_range, False
+    kept: list[tuple[str, int, int]] = []  # folder, its first page, the page after its last full one
+    for name in sorted(subfolders(spark, path), key=lambda name: int(name.split("-")[1])):
+        folder, start, stop = f"{path}/{name}", *map(int, name.split("-")[1:3])
+        if start == at and path_exists(spark, f"{folder}/_SUCCESS"):
+            at = _first_empty(spark, folder) or stop
+            if at > start:
+                kept.append((folder, start, at))
+    while not ended:
+        stop = at + size
+        # The last part keeps the folders of an interrupted and a complete run apart.
+        folder = f"{path}/pages-{at}-{stop}-{uuid.uuid4().hex[:8]}"
+        (spark.read.format("paged_json").options(endpoint=endpoint, page_param=page_param, first=at, stop=stop,
+                                                 pages_per_partition=-(-size // tasks)).load()
+         .write.parquet(folder))
+        empty = _first_empty(spark, folder)
+        kept.append((folder, at, empty or stop))
+        at, size, ended = stop, min(size * 2, longest_range), empty is not None
+    records = None
+    for folder, start, end in kept:
+        rows = spark.read.schema("page int, record string").parquet(folder).where(
+            F.col("page").between(start, end - 1) & F.col("record").isNotNull())
+        records = records.union(rows) if records else rows
+    return records
+
+
+def _first_empty(spark: SparkSession, folder: str) -> int | None:
+    rows = spark.read.schema("page int, record string").parquet(folder)
+    return rows.where("record is null").agg(F.min("page")).first()[0]
 
 
 def records_of_pages(pages: DataFrame, first: int = 1) -> DataFrame:

@@ -1,25 +1,12 @@
 """Paged JSON resources: finding the end without a total, names, landing."""
 
+import json
+
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.sources.paged import first_empty_page, land_records, records_of_pages, snake_case
-
-
-@pytest.mark.parametrize("last", [0, 1, 2, 3, 7, 8, 9, 100, 1023, 1024])
-def test_first_empty_page_ends_the_resource(last):
-    calls = []
-
-    def fetch(page):
-        calls.append(page)
-        return [page] if page <= last else []
-
-    assert first_empty_page(fetch) == last + 1
-    assert calls == list(range(1, last + 2))
-
-
-def test_pages_after_an_empty_one_do_not_count():
-    assert first_empty_page(lambda page: [] if page in (3, 6) else [page]) == 3
+from farebox.sources.paged import fetch_pages, land_records, records_of_pages, snake_case
 
 
 def test_snake_case_names():
@@ -43,18 +30,48 @@ def test_pages_stop_at_first_empty_page_and_keep_repeats(spark, tmp_path):
     assert landed.where(F.col("payment_type") == "Card").count() == 1
 
 
-def test_paged_source_reads_saved_pages_on_executors(spark, small, tmp_path):
-    import duckdb
+def saved(folder, pages, first=1):
+    """Save made-up pages of one record each, given as numbers, or as None for an empty page."""
+    for page, value in enumerate(pages, first):
+        (folder / f"page-{page}.json").write_text(json.dumps([] if value is None else [{"A": value}]))
+    return f"file://{folder}/page-{{page}}.json"
+
+
+def values(records):
+    return sorted(json.loads(r.record)["A"] for r in records.collect())
+
+
+@pytest.mark.parametrize("last", [0, 1, 3, 4, 5, 40])
+def test_pages_are_fetched_up_to_the_first_empty_one(spark, tmp_path, last):
+    pages = [*range(last), None, 99, *[None] * 90]
+    endpoint = saved(tmp_path, pages)
+    assert values(fetch_pages(spark, endpoint, str(tmp_path / "landed"), first_range=4)) == list(range(last))
+
+
+def test_a_later_run_goes_on_after_the_last_page(spark, tmp_path):
+    out = str(tmp_path / "landed")
+    # Page 8 is missing, so the second range fails; the first one, pages 1 to 4, is kept.
+    endpoint = saved(tmp_path, range(7))
+    with pytest.raises(Exception, match="page-[0-9]+.json"):
+        fetch_pages(spark, endpoint, out, first_range=4)
+    for page in range(1, 5):
+        (tmp_path / f"page-{page}.json").unlink()  # would fail if it were fetched again
+    saved(tmp_path, [*range(7, 9), *[None] * 90], first=8)
+    assert values(fetch_pages(spark, endpoint, out, first_range=4)) == list(range(9))
+    # The resource grows from its first empty page on.
+    for page in range(5, 10):
+        (tmp_path / f"page-{page}.json").unlink()
+    saved(tmp_path, [9, 10, None], first=10)
+    for _ in range(2):
+        assert values(fetch_pages(spark, endpoint, out, first_range=4)) == list(range(11))
 
-    from farebox.sources.paged import register
 
+def test_saved_pages_of_the_tables(spark, small, tmp_path):
     rows = duckdb.connect().execute(
         f"SELECT page, body FROM read_parquet('{small}/api_pages.parquet') WHERE resource = 'rides/feed-000' ORDER BY page"
     ).fetchall()
-    for page, body in rows:
+    for page, body in [*rows, *((rows[-1][0] + more, "[]") for more in range(1, 40))]:
         (tmp_path / f"page-{page}.json").write_text(body)
-    register(spark)
-    read = spark.read.format("paged_json").option("endpoint", f"file://{tmp_path}/page-{{page}}.json") \
-        .option("pages_per_partition", 1).load()
+    read = fetch_pages(spark, f"file://{tmp_path}/page-{{page}}.json", str(tmp_path / "landed"))
     pages = spark.createDataFrame([("r", p, b) for p, b in rows], "resource string, page int, body string")
     assert read.count() == records_of_pages(pages).count() > 0
