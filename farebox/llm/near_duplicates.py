@@ -247,42 +247,40 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     places = classes.select("id", F.explode("bands").alias("bucket"))
     shared = written(places.groupBy("bucket").agg(
         F.min("id").alias("lead"), F.count("*").alias("members")).where("members > 1"), "buckets")
-    stars = places.join(shared, "bucket").where("id <> lead").select(
-        F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
+    crowd = written(places.join(shared, "bucket").select("id", "bucket", "lead"), "crowd")
+    stars = crowd.where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
     x, y = classes.alias("x"), classes.alias("y")
     near = written(stars.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
                    .where(f"{sizes_fit} AND {bits_fit}").select("a", "b"), "alike")
-    crowded = written(places.join(shared, "bucket", "left_semi").select("id").distinct(), "crowded")
-    sets = written(full_sets(documents, crowded, id_column, text_column, shingle_words), "sets")
-    first = written(components(confirmed(near, sets, percent)), "components")
     clusters = written(components(near).withColumnRenamed("component", "cluster"), "clusters")
 
     def labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
         return rows.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-    within = written(tile_links(labelled(
-        classes.select("id", "n", "bits").join(clusters, "id").join(sets, "id"), first), percent),
-        "within")
-
     # Across clusters, members of a bucket that its most frequent cluster does not hold meet all
     # the others.
-    grouped = labelled(classes.join(crowded, "id", "left_semi"),
-                       clusters.withColumnRenamed("cluster", "component"))
-    spots = grouped.select("id", "component", F.explode("bands").alias("bucket"))
+    spots = written(labelled(crowd.select("id", "bucket"), clusters.withColumnRenamed("cluster", "component")),
+                    "spots")
     mixed_buckets = (spots.groupBy("bucket", "component").agg(F.count("*").alias("members"))
                      .groupBy("bucket").agg(
                          F.max(F.struct("members", "component"))["component"].alias("main"),
                          F.count("*").alias("parts")).where("parts > 1").drop("parts"))
-    apart = written(grouped.select("*", F.explode("bands").alias("bucket")).join(
-        mixed_buckets, "bucket"), "apart")
+    apart = written(spots.join(mixed_buckets, "bucket").join(classes.select("id", "n", "bits"), "id"), "apart")
     outside, everyone = apart.where("component <> main").alias("x"), apart.alias("y")
-    missing = outside.join(everyone, F.expr(
+    missing = written(outside.join(everyone, F.expr(
         "x.bucket = y.bucket AND x.component <> y.component"
         " AND (y.component = y.main OR x.id < y.id)"
-        f" AND {sizes_fit} AND {bits_fit}"
-        # Of the buckets that a pair shares, only the first reports it.
-        " AND element_at(array_intersect(x.bands, y.bands), 1) = x.bucket")).select(
-            F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+        f" AND {sizes_fit} AND {bits_fit}")).select(
+            F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "missing")
+
+    # Full sets are needed only of documents in pairs that may be similar.
+    ends = [pairs.select(F.col(end).alias("id")) for pairs in (near, missing) for end in ("a", "b")]
+    paired = written(ends[0].union(ends[1]).union(ends[2]).union(ends[3]).distinct(), "paired")
+    sets = written(full_sets(documents, paired, id_column, text_column, shingle_words), "sets")
+    first = written(components(confirmed(near, sets, percent)), "components")
+    within = written(tile_links(labelled(
+        classes.select("id", "n", "bits").join(clusters, "id").join(sets, "id"), first), percent),
+        "within")
     final = components(first.select(F.col("id").alias("a"), F.col("component").alias("b"))
                        .union(within).union(confirmed(missing, sets, percent)))
 
