@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.storage import written
+
 # 1 marks the words that count.  Two masks with few common distances miss different changes.
 MASKS = ("1101011", "1110010011")
 # Part of a passage's words that a document must hold, in order, to count as holding it.
@@ -78,7 +80,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
     hits = own.join(known, "seed").select(
         "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
 
-    shifts = hits.groupBy("doc_id", "item_id").agg(F.collect_set("shift").alias("shifts"))
+    # Once written, the few hits have a known size, so that not all texts are shuffled to meet them.
+    shifts = written(hits.groupBy("doc_id", "item_id").agg(F.collect_set("shift").alias("shifts")), "hits")
     compared = (shifts.join(texts, "doc_id").withColumn("words", plain_words(F.col("text")))
                 .join(items.withColumnRenamed("words", "passage"), "item_id"))
     found = F.filter(
@@ -91,9 +94,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
             .groupBy("doc_id", "item_id").agg(F.max("share").alias("share")))
 
 
-def drop_leaks(documents: DataFrame, benchmark: DataFrame,
-               id_column: str = "doc_id") -> DataFrame:
-    """The documents, with all their columns, that hold no benchmark passage."""
-    leaks = find_leaks(documents, benchmark, id_column).select(
-        F.col("doc_id").alias("_leak")).distinct()
-    return documents.join(leaks, documents[id_column] == leaks["_leak"], "left_anti")
+def drop_leaks(documents: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
+    """The documents, with all their columns, that hold no benchmark passage.
+
+    Every row is judged by its own text, whatever its id; null and empty texts stay.
+    """
+    texts = documents.select(F.xxhash64(text_column).alias("doc_id"), F.col(text_column).alias("text"))
+    leaks = written(find_leaks(texts, benchmark).select(F.col("doc_id").alias("leak")).distinct(), "leaks")
+    return documents.join(leaks, F.xxhash64(documents[text_column]) == leaks["leak"], "left_anti")

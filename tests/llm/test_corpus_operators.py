@@ -94,7 +94,7 @@ def test_leaks_survive_replaced_and_inserted_words(spark, empty):
     leaks = decontamination.find_leaks(documents, benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in leaks) == [(1, 9), (2, 9), (3, 9)]
     rest = decontamination.drop_leaks(documents, benchmark).collect()
-    assert Counter(r.doc_id for r in rest) == Counter([4, 5, 6, 7, None])
+    assert Counter(r.doc_id for r in rest) == Counter([4, 5, 6, 7])
     assert decontamination.find_leaks(empty, benchmark).count() == 0
 
 
