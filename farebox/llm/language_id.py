@@ -48,8 +48,13 @@ def _letters() -> np.ndarray:
     return table
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether the text has a letter; accents and other marks alone are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 def letters(text: str | None) -> np.ndarray:
-    """The text's letters in lower case; each run of other characters becomes one 0."""
+    """The text's letters and marks in lower case; each run of other characters becomes one 0."""
     if not text:
         return np.zeros(0, np.uint32)
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -102,12 +107,11 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The best language and its score from 0 to 1 for each whole text."""
-        every = [letters(text) for text in texts]
-        known = [i for i, found in enumerate(every) if found.any()]
+        known = [i for i, text in enumerate(texts) if has_letter(text)]
         names, values = [UNDETERMINED] * len(texts), [0.0] * len(texts)
         if not known or not self.languages:
             return names, values
-        blocks = [blocks_of(every[i]) for i in known]
+        blocks = [blocks_of(letters(texts[i])) for i in known]
         scores = products([block for text in blocks for block in text], self.weights)
         starts = np.cumsum([0] + [len(text) for text in blocks[:-1]])
         means = np.add.reduceat(scores, starts) / np.array([[len(text)] for text in blocks])
@@ -233,7 +237,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel, wanted: set[str]
     @F.pandas_udf("boolean")
     def lettered(texts):
         import pandas as pd
-        return pd.Series([bool(letters(text).any()) for text in texts], dtype=bool)
+        return pd.Series([has_letter(text) for text in texts], dtype=bool)
 
     if not wanted and not model.languages:
         return documents.where(lettered(F.col(text_column)))

@@ -37,3 +37,12 @@ def test_documents_stay_where_no_language_was_learned(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, documents, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
+def test_texts_without_a_letter_have_no_language():
+    random.seed(3)
+    texts = [text(lang, 60) for lang in ("de", "en") for _ in range(20)]
+    model = language_id.fit(texts, ["de"] * 20 + ["en"] * 20)
+    # Made-up texts of digits, and of accents without a letter below them.
+    names, scores = model.predict([None, "", "12 %", "\u0301\u0302 \u0e31", "\u0301 der die und nicht"])
+    assert names == ["und"] * 4 + ["de"] and scores[:4] == [0.0] * 4
