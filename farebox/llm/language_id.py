@@ -23,6 +23,8 @@ LONGEST_GRAM = 4
 HASHED_GRAMS = 1 << 14
 BLOCK_LETTERS = 2000
 ROWS_PER_PRODUCT = 512
+# So many texts are held as arrays of letters at once, whatever the size of a worker's batch.
+TEXTS_AT_ONCE = 512
 
 # Bounds of the training sample: the model learns from at most this many texts of a language,
 # chosen by a hash of their ids, and from at most so many characters of each.  A longer text gives
@@ -107,6 +109,14 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The best language and its score from 0 to 1 for each whole text."""
+        names, scores = [], []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            some = self._predict_together(texts[at:at + TEXTS_AT_ONCE])
+            names += some[0]
+            scores += some[1]
+        return names, scores
+
+    def _predict_together(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         known = [i for i, text in enumerate(texts) if has_letter(text)]
         names, values = [UNDETERMINED] * len(texts), [0.0] * len(texts)
         if not known or not self.languages:

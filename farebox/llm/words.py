@@ -7,7 +7,7 @@ import xxhash
 
 # Hashes of words already seen by this worker are reused; the table is emptied when it
 # reaches this many entries, which bounds its memory and changes no result.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 
 
 class WordHashes(dict):
