@@ -15,7 +15,7 @@ from farebox.operators.lookups import join_payment_name as attach_payment_name
 from farebox.operators.tables import Warehouse
 from farebox.operators.transforms import filter_interval
 from farebox.plans import interval
-from farebox.session import configure
+from farebox.session import configure, new_run_dir
 from farebox.sources import trips as src
 
 # Default run window of the registered jobs: January 2024, run the next morning.
@@ -135,24 +135,29 @@ def check_no_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_custom(spark: SparkSession, root: str) -> DataFrame:
-    """The duplicate-key check written as a query over the published staging view."""
+    """The duplicate-key check written as a query over the published staging view.
+
+    Like the two suites below, it fails once its report is stored if the check did not pass.
+    """
     configure(spark)
     view = f"trips_staging_{uuid.uuid4().hex[:8]}"
     _staged(spark, root).createOrReplaceTempView(view)
     keys = ", ".join(interval.INTERVAL_KEY)
     query = f"SELECT count(*) - count(DISTINCT struct({keys})) FROM {view}"
-    return quality.check_custom(spark, "no_duplicate_trips", query, expected=0)
+    report = quality.check_custom(spark, "no_duplicate_trips", query, expected=0)
+    return quality.publish_report(report, new_run_dir(spark, "checks"))
 
 
 def run_checks_staging(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return interval.staging_checks(_staged(spark, root), START, END)
+    checked = interval.staging_checks(_staged(spark, root), START, END)
+    return quality.publish_report(checked, new_run_dir(spark, "checks"))
 
 
 def run_checks_report(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     report = interval.daily_payment_report(_staged(spark, root))
-    return quality.run_checks(report, interval.REPORT_CHECKS)
+    return quality.publish_report(quality.run_checks(report, interval.REPORT_CHECKS), new_run_dir(spark, "checks"))
 
 
 # ---------------------------------------------------------------------------

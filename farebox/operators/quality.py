@@ -92,6 +92,15 @@ def enforce(report: DataFrame) -> DataFrame:
     return report
 
 
+def publish_report(report: DataFrame, path: str) -> DataFrame:
+    """Store a report of checks under ``path``, then fail if any of them did not pass.
+
+    The checks run once, and the stored report tells afterwards what was wrong.
+    """
+    report.write.parquet(path)
+    return enforce(report.sparkSession.read.schema(report.schema).parquet(path))
+
+
 def check_custom(spark: SparkSession, name: str, query: str, expected: int | None = 0) -> DataFrame:
     """Run a check query and compare its one number with ``expected``.  With
     ``expected=None`` the query must return no rows instead."""

@@ -12,7 +12,7 @@ from farebox.operators import lookups, quality, transforms
 from farebox.operators.tables import Warehouse
 from farebox.plans import history, interval, loads, models, staging
 from farebox.schemas import GREEN_CSV, YELLOW_RAW
-from farebox.session import configure
+from farebox.session import configure, new_run_dir
 from farebox.streaming import rides, windows
 
 TS = dt.datetime
@@ -299,3 +299,14 @@ def test_green_months_load_and_get_common_names(spark, small):
     named = interval.normalize_names(spark, small, "green").columns
     assert {"pickup_datetime", "vendor_id", "pu_location_id", "ehail_fee"} <= set(named)
     assert "airport_fee" not in named and "lpep_pickup_datetime" not in named
+
+
+def test_a_failed_check_fails_the_build_after_its_report_is_stored(spark):
+    configure(spark)
+    path = new_run_dir(spark, "checks")
+    totals = spark.createDataFrame([(1, 12.5), (2, -3.0)], "day int, total_amount double")
+    report = quality.run_checks(totals, [quality.not_null("day"), quality.non_negative("total_amount")])
+    with pytest.raises(quality.CheckFailed, match="total_amount"):
+        quality.publish_report(report, path)
+    assert {(r.column, r.violations, r.passed) for r in spark.read.parquet(path).collect()} == {
+        ("day", 0, True), ("total_amount", 1, False)}
