@@ -8,7 +8,7 @@ import pytest
 
 from farebox.jobs import files, models
 from farebox.operators.tables import Warehouse
-from farebox.operators.transforms import anti_join_new_rows
+from farebox.operators.transforms import anti_join_new_rows, dedup_keep_first
 from farebox.operators.writers import date_range
 from farebox.plans import loads
 from farebox.session import configure
@@ -26,12 +26,21 @@ def test_flagship_broadcasts_lookups_limits_groups_early_and_stays_in_the_jvm(sp
     plan = plan_of(models.monthly_zone_revenue(spark, small))
     tree = plan.split("\n\n")[0]
     assert tree.count("BroadcastHashJoin") == 3
-    assert tree.count("WindowGroupLimit") == 2
+    # One limit, over shuffled rows: a second one before the shuffle would sort all that a scan delivers.
+    assert tree.count("WindowGroupLimit") == 1
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert schemas and not any("congestion_surcharge" in line for line in schemas)
 
 
+def test_rows_are_dealt_by_key_before_they_are_sorted(spark):
+    rows = spark.range(9).selectExpr("id % 3 AS key", "id AS version", "id AS value")
+    tree = plan_of(dedup_keep_first(rows, ["key"], "version")).split("\n\n")[0].splitlines()
+    shuffles = [at for at, line in enumerate(tree) if "Exchange" in line]
+    sorts = [at for at, line in enumerate(tree) if "Sort" in line]
+    assert len(shuffles) == 1 and sorts and max(sorts) < shuffles[0]  # the tree begins with the last step
+
+
 def test_monthly_file_filter_reaches_the_scan(spark, small):
     configure(spark)
     plan = plan_of(of_file(trips(spark, small, "yellow"), "yellow", "2024-01"))
