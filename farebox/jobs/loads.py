@@ -72,18 +72,18 @@ def after_high_water_mark(spark: SparkSession, root: str, month: str = "2024-01"
 
 
 def _clean(spark, root, pick, month: str, extra=()) -> DataFrame:
-    """Clean trips of the files that ``pick`` chooses by ``month``."""
+    """Clean trips of the files that ``pick`` chooses by ``month``, in order of time."""
     payments = read_table(spark, root, "payment_descriptions")
     green, yellow = (pick(trips(spark, root, service), service, month) for service in ("green", "yellow"))
-    return models.clean_trips(green, yellow, payments, extra)
+    return models.clean_trips(green, yellow, payments, extra, by_time=True)
 
 
 def merge_upsert(spark: SparkSession, root: str, month: str = "2024-03") -> DataFrame:
     """Merge the clean trips of one month's files into clean trips of earlier files."""
     configure(spark)
     wh = Warehouse.for_run(spark, "upsert")
-    loads.merge_upsert(wh, "clean_trips", _clean(spark, root, before_month, month))
-    loads.merge_upsert(wh, "clean_trips", _clean(spark, root, of_file, month))
+    loads.merge_upsert(wh, "clean_trips", _clean(spark, root, before_month, month), gathered=True)
+    loads.merge_upsert(wh, "clean_trips", _clean(spark, root, of_file, month), gathered=True)
     return wh.table("clean_trips").drop("pickup_month")
 
 
@@ -94,10 +94,10 @@ def fact_trips_incremental(spark: SparkSession, root: str, month: str = "2024-01
     wh = Warehouse.for_run(spark, "fact_incremental")
     zones = read_table(spark, root, "taxi_zones")
     target = models.fact_trips(_clean(spark, root, before_month, month), zones)
-    loads.merge_upsert(wh, "fact_trips", target)
+    loads.merge_upsert(wh, "fact_trips", target, gathered=True)
     batch = models.fact_trips(_clean(spark, root, from_month, month), zones)
     newer = loads.incremental_batch(batch, wh.table("fact_trips"))
-    loads.merge_upsert(wh, "fact_trips", newer)
+    loads.merge_upsert(wh, "fact_trips", newer, gathered=True)
     return wh.table("fact_trips").select(*FACT_COLUMNS)
 
 
@@ -107,9 +107,10 @@ def widen_trip_fact(spark: SparkSession, root: str, month: str = "2025-01") -> D
     configure(spark)
     wh = Warehouse.for_run(spark, "fact_widened")
     zones = read_table(spark, root, "taxi_zones")
-    loads.merge_upsert(wh, "fact_trips", models.fact_trips(_clean(spark, root, before_month, month), zones))
+    loads.merge_upsert(wh, "fact_trips", models.fact_trips(_clean(spark, root, before_month, month), zones),
+                       gathered=True)
     newer = _clean(spark, root, from_month, month, LATER_FEES)
-    loads.merge_upsert(wh, "fact_trips", models.fact_trips(newer, zones, LATER_FEES))
+    loads.merge_upsert(wh, "fact_trips", models.fact_trips(newer, zones, LATER_FEES), gathered=True)
     return wh.table("fact_trips").select(*FACT_COLUMNS, *LATER_FEES)
 
 
@@ -122,7 +123,7 @@ def maintained_zone_revenue(spark: SparkSession, root: str,
     zones = read_table(spark, root, "taxi_zones")
     batches = [_clean(spark, root, before_month, months[0])] + [_clean(spark, root, of_file, m) for m in months]
     for batch in batches:
-        totals.merge_into_revenue(wh, "fact_trips", "zone_totals", models.fact_trips(batch, zones))
+        totals.merge_into_revenue(wh, "fact_trips", "zone_totals", models.fact_trips(batch, zones), gathered=True)
     return totals.zone_revenue(wh.table("zone_totals"))
 
 

@@ -66,7 +66,8 @@ def load_month(wh: Warehouse, table: str, raw: DataFrame, service: str, month: s
 
 
 def merge_upsert(wh: Warehouse, table: str, source: DataFrame, key: str = "trip_id",
-                 partition_by: str = "pickup_month", partition_expr=None, changes: bool = False) -> DataFrame | None:
+                 partition_by: str = "pickup_month", partition_expr=None, changes: bool = False,
+                 gathered: bool = False) -> DataFrame | None:
     """Replace target rows whose key the source has and insert the rest.
 
     The table is partitioned by a value the key determines (the pickup month; the key includes
@@ -75,14 +76,15 @@ def merge_upsert(wh: Warehouse, table: str, source: DataFrame, key: str = "trip_
     the source brings are added to the table, where older rows read NULL.  A source holding a
     key twice fails and leaves the table, its columns included, as it was.
 
-    With ``changes``, returns the rows that came (``change`` 1) and those that they replaced (-1).
+    A ``gathered`` source has the rows of a partition in few of its tasks and is written without a
+    shuffle.  With ``changes``, returns the rows that came (``change`` 1) and those that they replaced (-1).
     """
     expr = partition_expr if partition_expr is not None else month_start("pickup_datetime")
     rows = source.withColumn(partition_by, expr)
     wh.create(table, rows.schema, partition_by=[partition_by])
     have = wh.table(table).schema
     new = [field for field in rows.schema.fields if field.name not in have.names]
-    folder = wh.write_partitions(table, rows, [field.name for field in new])
+    folder = wh.write_partitions(table, rows, [field.name for field in new], gathered)
     arrived = wh.partitions_in(table, folder)
     batch = wh.spark.read.schema(T.StructType([*have.fields, *new])).parquet(folder)
     if not batch.groupBy(key).count().where("count > 1").isEmpty():

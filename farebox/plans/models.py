@@ -13,6 +13,9 @@ from farebox.operators.transforms import dedup_keep_first, union_by_name
 from farebox.plans.staging import stage_green, stage_yellow
 from farebox.schemas import CLEAN_COLUMNS, FACT_COLUMNS, MONEY_COLUMNS, STAGED_COLUMNS, TRIP_KEY
 
+# The trip key, in the order that sorts trips by time.
+TIME_ORDER = ["pickup_datetime", "pickup_location_id", "vendor_id", "service_type"]
+
 # Names of the monthly sums.
 REVENUE_NAMES = {
     "fare_amount": "revenue_monthly_fare",
@@ -31,21 +34,23 @@ def unify_trips(staged: list[DataFrame], extra: Sequence[str] = ()) -> DataFrame
     return union_by_name([s.select(*STAGED_COLUMNS, *extra) for s in staged])
 
 
-def keyed_trips(staged: list[DataFrame], extra: Sequence[str] = (), apart: Sequence[str] = ()) -> DataFrame:
+def keyed_trips(staged: list[DataFrame], extra: Sequence[str] = (), apart: Sequence[str] = (),
+                by_time: bool = False) -> DataFrame:
     """One row per vendor, pickup time, pickup location and service (the earliest
     dropoff wins), keyed by ``trip_id``.  Rows that differ in the ``apart`` columns, some of
-    the extra ones, are kept side by side."""
+    the extra ones, are kept side by side.  With ``by_time``, each task returns the trips of one
+    stretch of time, so tables by month can be written without another shuffle."""
     unified = unify_trips(staged, extra)
-    deduped = dedup_keep_first(unified, [*TRIP_KEY, *apart], "dropoff_datetime")
+    deduped = dedup_keep_first(unified, [*TRIP_KEY, *apart], "dropoff_datetime", TIME_ORDER if by_time else ())
     return deduped.withColumn("trip_id", surrogate_key(typed_columns(deduped, TRIP_KEY)))
 
 
 def clean_trips(green_raw: DataFrame, yellow_raw: DataFrame, payment_descriptions: DataFrame,
-                extra: Sequence[str] = (), apart: Sequence[str] = ()) -> DataFrame:
+                extra: Sequence[str] = (), apart: Sequence[str] = (), by_time: bool = False) -> DataFrame:
     """22 columns of unified, deduplicated, keyed trips with payment descriptions, then the
     ``extra`` columns of the raw row that was kept.  Trips are deduplicated within equal values
-    of the ``apart`` columns."""
-    keyed = keyed_trips([stage_green(green_raw, extra), stage_yellow(yellow_raw, extra)], extra, apart)
+    of the ``apart`` columns.  See :func:`keyed_trips` for ``by_time``."""
+    keyed = keyed_trips([stage_green(green_raw, extra), stage_yellow(yellow_raw, extra)], extra, apart, by_time)
     return join_payment_default(keyed, payment_descriptions).select(*CLEAN_COLUMNS, *extra)
 
 

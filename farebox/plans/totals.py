@@ -51,9 +51,10 @@ def correct_totals(wh: Warehouse, table: str, changes: DataFrame, keys: Sequence
     wh.publish_partitions(table, wh.write_partitions(table, corrected), touched)
 
 
-def merge_into_revenue(wh: Warehouse, fact: str, totals: str, trips: DataFrame) -> None:
-    """Merge trips into a fact table and correct the monthly zone totals by what that changed."""
-    changes = merge_upsert(wh, fact, trips, changes=True)
+def merge_into_revenue(wh: Warehouse, fact: str, totals: str, trips: DataFrame, gathered: bool = False) -> None:
+    """Merge trips into a fact table and correct the monthly zone totals by what that changed.
+    See :func:`farebox.plans.loads.merge_upsert` for ``gathered``."""
+    changes = merge_upsert(wh, fact, trips, changes=True, gathered=gathered)
     correct_totals(wh, totals, changes.withColumn(
         "pickup_zone", F.coalesce("pickup_zone", F.lit("Unknown Zone"))).withColumn(
         "revenue_month", month_start("pickup_datetime")), ZONE_REVENUE_KEYS, ZONE_REVENUE_SUMS, "revenue_month")

@@ -11,8 +11,9 @@ from farebox.operators.tables import Warehouse
 from farebox.operators.transforms import anti_join_new_rows, dedup_keep_first
 from farebox.operators.writers import date_range
 from farebox.plans import loads
+from farebox.plans import models as star
 from farebox.session import configure
-from farebox.sources.trips import of_file, trips
+from farebox.sources.trips import of_file, read_table, trips
 
 
 def plan_of(df) -> str:
@@ -41,6 +42,24 @@ def test_rows_are_dealt_by_key_before_they_are_sorted(spark):
     assert len(shuffles) == 1 and sorts and max(sorts) < shuffles[0]  # the tree begins with the last step
 
 
+def test_trips_for_monthly_tables_are_shuffled_once(spark, small):
+    configure(spark)
+    raw = [trips(spark, small, service) for service in ("green", "yellow")]
+    clean = star.clean_trips(*raw, read_table(spark, small, "payment_descriptions"), by_time=True)
+    plan = plan_of(clean)
+    assert sum(" Exchange" in line or "-Exchange" in line for line in plan.split("\n\n")[0].splitlines()) == 1
+    assert "rangepartitioning(pickup_datetime" in plan
+
+
+def test_gathered_rows_are_written_where_they_are(spark):
+    wh = Warehouse.for_run(spark, "test_gathered")
+    rows = spark.range(0, 8, 1, 4).selectExpr("id AS trip_id", "CAST(id DIV 4 AS int) AS part")
+    wh.create("t", rows.schema, partition_by=["part"])
+    files = {gathered: len(spark.read.parquet(wh.write_partitions("t", rows, gathered=gathered)).inputFiles())
+             for gathered in (False, True)}
+    assert files == {False: 2, True: 4}
+
+
 def test_monthly_file_filter_reaches_the_scan(spark, small):
     configure(spark)
     plan = plan_of(of_file(trips(spark, small, "yellow"), "yellow", "2024-01"))
