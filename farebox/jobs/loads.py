@@ -136,8 +136,8 @@ def revenue_restatements(spark: SparkSession, root: str, first_run_before: str =
     for pick in (before_month, lambda rows, service, month: rows):
         green, yellow = (pick(trips(spark, root, service), service, first_run_before)
                          .withColumn("file_month", file_month()) for service in ("green", "yellow"))
-        batch = models.clean_trips(green, yellow, payments, extra=["file_month"], apart=["file_month"])
-        totals.merge_files(wh, "trips", "revenue_log", batch)
+        batch = models.clean_trips(green, yellow, payments, extra=["file_month"], apart=["file_month"], by_time=True)
+        totals.merge_files(wh, "trips", "revenue_log", batch, gathered=True)
     return totals.restatements(wh.table("revenue_log"))
 
 

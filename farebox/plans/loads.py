@@ -7,7 +7,7 @@ fingerprint the table lacks (insert-only merge), keyed merges replace rows by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,11 @@ def load_month(wh: Warehouse, table: str, raw: DataFrame, service: str, month: s
     wh.append_bucketed(table, new_rows, ID_KEY, now)
 
 
+def _repeats(rows: DataFrame, value: Column) -> DataFrame:
+    """Values that more than one row has."""
+    return rows.groupBy(value.alias("value")).count().where("count > 1")
+
+
 def merge_upsert(wh: Warehouse, table: str, source: DataFrame, key: str = "trip_id",
                  partition_by: str = "pickup_month", partition_expr=None, changes: bool = False,
                  gathered: bool = False) -> DataFrame | None:
@@ -87,7 +92,8 @@ def merge_upsert(wh: Warehouse, table: str, source: DataFrame, key: str = "trip_
     folder = wh.write_partitions(table, rows, [field.name for field in new], gathered)
     arrived = wh.partitions_in(table, folder)
     batch = wh.spark.read.schema(T.StructType([*have.fields, *new])).parquet(folder)
-    if not batch.groupBy(key).count().where("count > 1").isEmpty():
+    # Hashes of the keys are much smaller to shuffle; equal ones call for a look at the keys.
+    if not _repeats(batch, F.xxhash64(key)).isEmpty() and not _repeats(batch, F.col(key)).isEmpty():
         raise ValueError(f"merge source repeats {key}")
     wh.add_columns(table, rows)
     signed = batch.withColumn("change", F.lit(1))

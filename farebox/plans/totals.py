@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions import month_start
 from farebox.operators.tables import Warehouse
+from farebox.operators.transforms import keep_one
 from farebox.plans.loads import merge_upsert
 from farebox.plans.models import REVENUE_NAMES
 from farebox.schemas import MONEY_COLUMNS, MONEY_TYPE
@@ -74,14 +75,15 @@ def zone_revenue(totals: DataFrame) -> DataFrame:
         mean("trip_distance").alias("avg_monthly_trip_distance"))
 
 
-def merge_files(wh: Warehouse, trips: str, log: str, batch: DataFrame) -> None:
+def merge_files(wh: Warehouse, trips: str, log: str, batch: DataFrame, gathered: bool = False) -> None:
     """Merge the trips of new files, in order of their months, and log what each file changes.
 
     ``batch`` has one row for each trip and file, with the file's month in ``file_month``.  Files that
     the log lists already are left out.  All new files are merged in one pass: a trip's versions
     follow one another by month, after the one that the table holds.  The log is published before
     the trips; a run that stops in between is made good by the next one, which first merges the
-    trips of logged files that the table missed.
+    trips of logged files that the table missed.  A ``gathered`` batch has the rows of a month in few
+    of its tasks and is written without a shuffle.
     """
     amount = F.coalesce("total_amount", F.lit(0).cast(MONEY_TYPE))
     rows = batch.withColumn("revenue_month", month_start("pickup_datetime"))
@@ -94,10 +96,10 @@ def merge_files(wh: Warehouse, trips: str, log: str, batch: DataFrame) -> None:
         if not missed.isEmpty():
             _keep_last(wh, trips, rows.join(F.broadcast(missed), ["service_type", "file_month"], "left_semi"))
             wh.append(f"{log}_merged", missed)
-        rows = rows.join(logged, ["service_type", "file_month"], "left_anti")
+        rows = rows.where(~_of_files(logged))
     else:
         state = None
-    staged = wh.write_partitions(trips, rows)
+    staged = wh.write_partitions(trips, rows, gathered=gathered)
     months = wh.partitions_in(trips, staged)
     if not months:
         return
@@ -122,11 +124,27 @@ def merge_files(wh: Warehouse, trips: str, log: str, batch: DataFrame) -> None:
     wh.append(f"{log}_merged", rows.select("service_type", "file_month").distinct())
 
 
+def _of_files(files: DataFrame) -> Column:
+    """Condition for rows of the given files.
+
+    There is one entry for each monthly file, so the list is short.  As a plain condition it
+    reaches the rows before they are deduplicated, which a join does not.
+    """
+    months = {}
+    for service, month in files.select("service_type", "file_month").collect():
+        months.setdefault(service, []).append(month)
+    held = F.lit(False)
+    for service, known in months.items():
+        held = held | ((F.col("service_type") == service) & F.col("file_month").isin(known))
+    return F.coalesce(held, F.lit(False))
+
+
 def _keep_last(wh: Warehouse, trips: str, rows: DataFrame) -> None:
-    """Merge each trip's version from the latest of some files."""
-    latest = Window.partitionBy("trip_id").orderBy(F.desc("file_month"))
-    last = rows.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank")
-    merge_upsert(wh, trips, last, partition_by="revenue_month")
+    """Merge each trip's version from the latest of some files.  A trip's month is part of its key,
+    so its versions meet in the same stretch of months that they are written to."""
+    key = ["revenue_month", "trip_id"]
+    last = keep_one(rows, key, [F.desc("file_month")], ranges=key)
+    merge_upsert(wh, trips, last, partition_by="revenue_month", gathered=True)
 
 
 def restatements(log: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from farebox.jobs import files, models
 from farebox.operators.tables import Warehouse
 from farebox.operators.transforms import anti_join_new_rows, dedup_keep_first
 from farebox.operators.writers import date_range
-from farebox.plans import loads
+from farebox.plans import loads, totals
 from farebox.plans import models as star
 from farebox.session import configure
 from farebox.sources.trips import of_file, read_table, trips
@@ -60,6 +60,16 @@ def test_gathered_rows_are_written_where_they_are(spark):
     assert files == {False: 2, True: 4}
 
 
+def test_logged_files_are_left_out_before_the_shuffle(spark):
+    rows = spark.range(9).selectExpr("'Green' AS service_type", "date_add(DATE'2024-01-01', CAST(id AS int)) AS file_month",
+                                     "id AS version")
+    first = dedup_keep_first(rows, ["service_type", "file_month"], "version")
+    unlogged = first.where(~totals._of_files(rows.where("version < 3")))
+    assert unlogged.count() == 6
+    tree = plan_of(unlogged).split("\n\n")[0].splitlines()
+    assert any("Filter" in line for line in tree[next(at for at, line in enumerate(tree) if "Exchange" in line):])
+
+
 def test_monthly_file_filter_reaches_the_scan(spark, small):
     configure(spark)
     plan = plan_of(of_file(trips(spark, small, "yellow"), "yellow", "2024-01"))
