@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.components import components
+from farebox.llm.key_filter import flag_keys
 from farebox.llm.storage import written
 from farebox.llm.words import WordHashes, lower_words, mixed, shingle_set
 
@@ -128,9 +129,13 @@ def sketches(documents: DataFrame, id_column: str, text_column: str, percent: in
 
 def full_sets(documents: DataFrame, wanted: DataFrame, id_column: str, text_column: str,
               shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The whole shingle set, as packed 64-bit hashes, of each wanted document."""
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
-        wanted, "id", "left_semi")
+    """The whole shingle set, as packed 64-bit hashes, of each wanted document.
+
+    Only texts that may be wanted are shuffled, and copies are dropped before that.
+    """
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = (flag_keys(texts, ["id"], wanted, ["id"]).where("may_match").select("id", "text")
+            .dropDuplicates(["id"]).join(wanted, "id", "left_semi"))
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -141,7 +146,7 @@ def full_sets(documents: DataFrame, wanted: DataFrame, id_column: str, text_colu
                                              names=["id", "members"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(gathered, f"id {kind}, members binary").dropDuplicates(["id"])
+    return rows.mapInArrow(gathered, f"id {kind}, members binary")
 
 
 def _shared(one: np.ndarray, other: np.ndarray) -> int:
@@ -317,7 +322,10 @@ def keep_first_copies(documents: DataFrame, id_column: str = "doc_id",
     repeated = written(placed.where("copies > 1").join(first, is_first, "left_semi")
                        .select("id", "text_key"), "repeated")
 
-    keyed = documents.withColumn("_text_key", text_key)
+    # Most documents have no copy; they stay where they are and are not shuffled.
+    flagged = flag_keys(documents.withColumn("_text_key", text_key), [id_column, "_text_key"],
+                        spare.union(repeated), ["id", "text_key"])
+    keyed = flagged.where("may_match").drop("may_match")
 
     def within(rows: DataFrame) -> Column:
         return (keyed["_text_key"] == rows["text_key"]) & keyed[id_column].eqNullSafe(rows["id"])
@@ -326,4 +334,4 @@ def keep_first_copies(documents: DataFrame, id_column: str = "doc_id",
         repeated, within(repeated), "left_anti")
     once = keyed.join(repeated, within(repeated), "left_semi").dropDuplicates(
         [id_column, "_text_key"])
-    return single.union(once).drop("_text_key")
+    return flagged.where("NOT may_match").drop("may_match").union(single).union(once).drop("_text_key")

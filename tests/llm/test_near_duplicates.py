@@ -1,7 +1,7 @@
 """Which near copies are found, and which row of each group stays."""
 
 import corpus_pipeline
-from farebox.llm import near_duplicates
+from farebox.llm import key_filter, near_duplicates
 
 
 def numbered(start, stop):
@@ -33,3 +33,25 @@ def test_one_row_of_each_group_stays(spark):
     kept = near_duplicates.keep_first_copies(documents).collect()
     assert sorted((r.text.lower(), r.doc_id) for r in kept) == sorted(
         [(one, 1), (two, 2), (three, None), (four, 3)])
+
+
+def test_documents_without_copies_are_not_shuffled(spark):
+    rows = [(i, numbered(100 * i, 100 * i + 60)) for i in range(1, 200)]
+    documents = spark.createDataFrame([*rows, (200, rows[0][1]), (201, rows[1][1] + " end")], "doc_id long, text string")
+    joins = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = [r.doc_id for r in near_duplicates.keep_first_copies(documents).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joins)
+    assert kept == list(range(1, 200))
+
+
+def test_key_filter_passes_every_row_with_a_key(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) AS id", "id % 3 AS part")
+    keys = rows.where("id IS NULL OR id % 10 = 0").selectExpr("id AS key", "part AS key_part")
+    flags = key_filter.flag_keys(rows, ["id", "part"], keys, ["key", "key_part"])
+    listed = "(id IS NULL OR id % 10 = 0)"
+    assert flags.where(listed).where("may_match").count() == 2001
+    assert flags.count() == 20_000
+    assert flags.where(f"NOT {listed} AND may_match").count() < 20
