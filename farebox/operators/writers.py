@@ -52,7 +52,7 @@ def convert_months(
 def convert_csv_folder(spark: SparkSession, folder: str, out: str, files_per_month: int = 4) -> None:
     """Write a folder of monthly trip CSV files as one Parquet dataset by service, year and month.
 
-    All files are converted in one job.  The lines of a file are dealt in turn to the
+    One job converts all files once their headers are known.  The lines of a file are dealt in turn to the
     ``files_per_month`` files of its month, each written by a task of its own.  Fails before writing
     anything when ``out`` exists.
     """

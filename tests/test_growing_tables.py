@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from farebox.jobs import files, loads as load_jobs
 from farebox.operators.tables import NO_VALUE, Warehouse
 from farebox.plans import history, loads
+from farebox.schemas import TRIP_FILES
 from farebox.session import configure, files_in, subfolders
+from farebox.sources.monthly import read_csv_folder
 from farebox.sources.trips import month_range, trips
 
 
@@ -106,3 +108,19 @@ def test_unknown_columns_and_wrong_cells_fail(spark, tmp_path, text):
     csv(tmp_path, "yellow_tripdata_2024-01.csv", text)
     with pytest.raises(Exception, match="unheard_of|CAST_INVALID_INPUT"):
         files.convert_csv_folder(spark, str(tmp_path)).select(F.sum("VendorID")).collect()
+
+
+def test_csv_files_with_the_same_header_share_one_scan_without_python(spark, tmp_path):
+    configure(spark)
+    source = tmp_path / "all trips"
+    source.mkdir()
+    for month in range(1, 6):
+        csv(source, f"yellow_tripdata_2024-0{month}.csv", "VendorID,fare_amount,\n1,2.5,\n3,,\n")
+    csv(source, "yellow_tripdata_2024-06.csv", "fare_amount,VendorID\n2.5\n,3,4\n")
+    csv(source, "yellow_tripdata_2024-07.csv", "")
+    csv(source, "green_tripdata_2024-08.old [1].csv", "VendorID,fare_amount,\n8,1\n")
+    rows = read_csv_folder(spark, str(source), TRIP_FILES)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 2 and "InArrow" not in plan
+    assert Counter((r.month, r.VendorID, r.fare_amount) for r in rows.collect()) == Counter(
+        [(m, 1, 2.5) for m in range(1, 6)] + [(m, 3, None) for m in range(1, 6)] + [(6, None, 2.5), (6, 3, None), (8, 8, 1.0)])
